@@ -95,8 +95,13 @@ def leaderboard(trades: DataFrame, users: DataFrame, limit: int = 10) -> DataFra
     The first ``limit`` rows by (total_volume desc with NULL first, user_id) are cut with a
     partial top-k, then densely ranked by total_volume alone.
     """
+    return rank_volumes(user_volumes(trades), users, limit)
+
+
+def rank_volumes(volumes: DataFrame, users: DataFrame, limit: int = 10) -> DataFrame:
+    """Leaderboard from per-account totals (user_id, total_volume), e.g. kept up to date by a stream."""
     limit = check_limit(limit)
-    top = _named(user_volumes(trades), users).orderBy(*_volume_order()).limit(limit)
+    top = _named(volumes, users).orderBy(*_volume_order()).limit(limit)
     rank = F.dense_rank().over(Window.orderBy(F.col("total_volume").desc_nulls_first()))
     return (
         top.withColumn("rank", rank.cast("bigint"))

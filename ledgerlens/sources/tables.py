@@ -81,7 +81,12 @@ def keys(df: DataFrame, column: str = "id") -> DataFrame:
     return df.select(column).distinct()
 
 
-def write_tables_atomically(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> str:
+def write_tables_atomically(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    target: str,
+    partition_by: dict[str, str] | None = None,
+) -> str:
     """Write several tables under a new folder ``target``, all of them or none.
 
     Every table is written into a staging folder next to ``target``; one rename then
@@ -94,7 +99,10 @@ def write_tables_atomically(spark: SparkSession, tables: dict[str, DataFrame], t
     staging = f"{target}._staging-{uuid.uuid4().hex[:12]}"
     try:
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(table_path(staging, name))
+            writer = df.write.mode("errorifexists")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(partition_by[name])
+            writer.parquet(table_path(staging, name))
         touch(spark, f"{staging}/{COMMIT_MARKER}")
         rename(spark, staging, target)
     except BaseException:
