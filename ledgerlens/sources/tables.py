@@ -60,10 +60,38 @@ def conform(df: DataFrame, schema: StructType, what: str = "table") -> DataFrame
     )
 
 
+# Paths whose stored schema matched the declared one exactly, keyed by (path, declared
+# schema, modification time): a later read of an unchanged path skips the footer check.
+_VERIFIED: dict[tuple[str, str, int], bool] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int | None:
+    from ledgerlens.session import _fs
+
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    return int(fs.getFileStatus(jpath).getModificationTime())
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan Parquet at ``path`` with a fixed declared schema (no inference, checked types)."""
+    """Scan Parquet at ``path`` with a fixed declared schema (no inference, checked types).
+
+    The stored schema comes from the Parquet footers. When it equals the declared schema,
+    the scan uses the declared schema directly; otherwise the declared columns are
+    projected and safely widened, and a missing or mistyped column fails the job.
+    """
+    stamp = _modified(spark, path)
+    key = (path, schema.json(), stamp)
+    if stamp is not None and _VERIFIED.get(key):
+        return spark.read.schema(schema).parquet(path)
     stored = spark.read.parquet(path)
-    return conform(stored, schema, path)
+    out = conform(stored, schema, path)
+    if stamp is not None and [(f.name, f.dataType) for f in stored.schema.fields] == [
+        (f.name, f.dataType) for f in schema.fields
+    ]:
+        _VERIFIED[key] = True
+    return out
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
