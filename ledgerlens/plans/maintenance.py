@@ -150,6 +150,16 @@ def loaded_trades(spark: SparkSession, load_root: str) -> DataFrame | None:
     return conform(spark.read.parquet(*paths), _INTAKE_TRADES, "loaded trades")
 
 
+def settled_batches(spark: SparkSession, load_root: str) -> DataFrame | None:
+    """Batch ids an earlier load appended or rejected; later copies of them are skipped."""
+    loads = committed_loads(spark, load_root)
+    if not loads:
+        return None
+    appended = spark.read.parquet(*[table_path(p, "trades") for p in loads]).select("batch_id")
+    rejected = spark.read.parquet(*[table_path(p, "rejected_batches") for p in loads]).select("batch_id")
+    return appended.unionByName(rejected)
+
+
 def ledger_trades(spark: SparkSession, root: str, load_root: str) -> DataFrame:
     """The stored trade ledger: the base table plus every committed intake load."""
     base = read_table(spark, root, "trades")
@@ -168,15 +178,15 @@ def trade_intake_load(
     """Validate intake batches, then append the accepted ones to the trade ledger in one commit.
 
     Returns (appended rows, rejected batch ids), both read back from the commit. Batches
-    appended by an earlier load are skipped; a load whose id is already committed is
-    returned as it was, so re-running after a failure never appends twice.
+    an earlier load appended or rejected are skipped, so a re-sent batch is never
+    appended twice and a batch is never appended in part; a load whose id is already
+    committed is returned as it was, so re-running after a failure never appends twice.
     """
     load_id = load_id or uuid.uuid4().hex[:16]
     target = f"{load_root.rstrip('/')}/{LOADS}/{load_id}"
     if not is_committed(spark, target):
-        before = loaded_trades(spark, load_root)
         users, stocks = read_table(spark, root, "users"), read_table(spark, root, "stocks")
-        accepted, rejected = mt.split_intake(intake, users, stocks, before)
+        accepted, rejected = mt.split_intake(intake, users, stocks, settled_batches(spark, load_root))
         base = mt.max_id(ledger_trades(spark, root, load_root))
         new = mt.prepare_trades(accepted, load_time, base)
         write_tables_atomically(spark, {"trades": new, "rejected_batches": rejected}, target)
