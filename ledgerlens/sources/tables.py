@@ -146,3 +146,10 @@ def is_committed(spark: SparkSession, target: str) -> bool:
 def append(df: DataFrame, path: str) -> None:
     """Append rows to the table folder at ``path`` as new Parquet files."""
     df.write.mode("append").parquet(path)
+
+
+def create_tables(spark: SparkSession, target: str, names=None) -> str:
+    """Create empty, typed ledger tables under a new folder ``target`` (all of them or none)."""
+    names = list(names or schemas.LEDGER_TABLES)
+    empty = {n: spark.createDataFrame([], schemas.TABLES[n]) for n in names}
+    return write_tables_atomically(spark, empty, target)
