@@ -89,9 +89,11 @@ def month_starts(first_month, last_month) -> list[_dt.datetime]:
 def cash_balance_history(users: DataFrame, fiat: DataFrame, trades: DataFrame, first_month, last_month) -> DataFrame:
     """Balance of every account at 00:00 on the first of every month in the range.
 
-    Each ledger row goes to the first month start at or after its time; per-account sums
-    of those buckets are then accumulated over the months of that account only, so the
-    window's groups hold one row per month and never a whole ledger.
+    Each ledger row goes to the first month start at or after its time and is summed per
+    (account, month) with partial aggregation. Those sums and one marker row per (users
+    row, month) then meet in a single running-sum window per account, ordered by month
+    with the sums first, so each account's window holds at most two rows per month and
+    never a whole ledger; no join is needed.
     """
     months = month_starts(first_month, last_month)
     if not months:
@@ -104,14 +106,27 @@ def cash_balance_history(users: DataFrame, fiat: DataFrame, trades: DataFrame, f
         .when(F.col("ts") == start, start)
         .otherwise(F.add_months(start, 1).cast("timestamp_ntz"))
     )
-    sums = flows.groupBy("user_id", bucket.alias("as_of")).agg(F.sum("delta").alias("_delta"))
-    grid = users.select(
+    sums = (
+        flows.groupBy("user_id", bucket.alias("as_of"))
+        .agg(F.sum("delta").alias("_delta"))
+        .withColumn("_marker", F.lit(False))
+    )
+    markers = users.select(
         F.col("id").alias("user_id"),
         F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("as_of"),
+        F.lit(None).cast(sums.schema["_delta"].dataType).alias("_delta"),
+        F.lit(True).alias("_marker"),
     )
-    running = Window.partitionBy("user_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    return grid.join(sums, ["user_id", "as_of"], "left").select(
-        "user_id",
-        "as_of",
-        F.coalesce(F.sum("_delta").over(running), F.lit(0)).cast(BALANCE_TYPE).alias("total_fiat_balance"),
+    running = (
+        Window.partitionBy("user_id").orderBy("as_of", "_marker").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return (
+        sums.unionByName(markers)
+        .withColumn("_balance", F.sum("_delta").over(running))
+        .where(F.col("_marker"))
+        .select(
+            "user_id",
+            "as_of",
+            F.coalesce(F.col("_balance"), F.lit(0)).cast(BALANCE_TYPE).alias("total_fiat_balance"),
+        )
     )

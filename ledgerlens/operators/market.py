@@ -101,13 +101,21 @@ def leaderboard(trades: DataFrame, users: DataFrame, limit: int = 10) -> DataFra
 def rank_volumes(volumes: DataFrame, users: DataFrame, limit: int = 10) -> DataFrame:
     """Leaderboard from per-account totals (user_id, total_volume), e.g. kept up to date by a stream."""
     limit = check_limit(limit)
-    top = _named(volumes, users).orderBy(*_volume_order()).limit(limit)
-    rank = F.dense_rank().over(Window.orderBy(F.col("total_volume").desc_nulls_first()))
-    return (
-        top.withColumn("rank", rank.cast("bigint"))
-        .orderBy(*_volume_order())
-        .select("rank", "user_id", "user_name", "total_volume")
-    )
+    named = _named(volumes, users)
+    if limit <= TOP_K_IN_TASK:
+        top = named.orderBy(*_volume_order()).limit(limit)
+        rank = F.dense_rank().over(Window.orderBy(F.col("total_volume").desc_nulls_first()))
+        ranked = top.withColumn("rank", rank.cast("bigint"))
+    else:
+        # A long board: number the rows and the distinct totals with distributed sorts
+        # instead of gathering the cut into one task.
+        top = global_positions(named, _volume_order(), "_pos").where(F.col("_pos") <= limit).drop("_pos")
+        totals = top.select("total_volume").distinct()
+        ranks = global_positions(totals, [F.col("total_volume").desc_nulls_first()], "rank")
+        ranked = top.join(ranks, top["total_volume"].eqNullSafe(ranks["total_volume"])).select(
+            top["user_id"], top["user_name"], top["total_volume"], ranks["rank"].cast("bigint").alias("rank")
+        )
+    return ranked.orderBy(*_volume_order()).select("rank", "user_id", "user_name", "total_volume")
 
 
 def leaderboard_by_stock(trades: DataFrame, users: DataFrame, limit: int = 10) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
@@ -28,46 +28,77 @@ def _head(table: str, rule: str, column) -> list:
     return [F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), col.alias("column_name"), F.col("id").alias("row_id")]
 
 
-def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows leaving a required column NULL (every column but the three timestamps)."""
+def _row_rules(table: str, df: DataFrame) -> list[tuple[str, str, Column, Column | None]]:
+    """(rule, column, violated, extra) for every rule that a single row can break on its own."""
+    rules = []
+    for c in df.columns:
+        if (table, c) not in schemas.NULLABLE:
+            rules.append(("not_null", c, F.col(c).isNull(), None))
+    for c in schemas.POSITIVE.get(table, []):
+        rules.append(("positive", c, F.round(F.col(c), 2) <= 0, None))
+    for (t, c), allowed in schemas.ENUMS.items():
+        if t == table:
+            rules.append(("enum", c, F.col(c).isNotNull() & ~F.col(c).isin(*allowed), F.col(c)))
+    for (t, c), limit in schemas.MAX_LENGTH.items():
+        if t == table:
+            length = F.length(F.rtrim(F.col(c)))
+            rules.append(("length", c, length > limit, length.cast("int")))
+    return rules
+
+
+def _row_violations(tables: dict[str, DataFrame], rules: set[str], extra: str | None = None) -> DataFrame:
+    """Violations of row-local ``rules``, one scan per table: every broken rule of a row is
+    one array element, and only rows breaking at least one rule are exploded."""
     parts = []
     for table, df in tables.items():
-        required = [c for c in df.columns if (table, c) not in schemas.NULLABLE]
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-        missing = F.explode(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
-        parts.append(
-            df.where(any_null)
-            .select(*_head(table, "not_null", missing))
-            .where(F.col("column_name").isNotNull())
+        chosen = [r for r in _row_rules(table, df) if r[0] in rules]
+        if not chosen:
+            continue
+        hit_type = "struct<rule:string,column_name:string,extra:string>"
+        hits = F.array(
+            *[
+                F.when(
+                    cond,
+                    F.struct(
+                        F.lit(rule).alias("rule"),
+                        F.lit(c).alias("column_name"),
+                        (x.cast("string") if x is not None else F.lit(None).cast("string")).alias("extra"),
+                    ),
+                ).cast(hit_type)
+                for rule, c, cond, x in chosen
+            ]
+        )
+        broken = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for _, _, cond, _ in chosen])
+        rows = (
+            df.where(broken)
+            .select(F.col("id").alias("row_id"), F.explode(hits).alias("_hit"))
+            .where(F.col("_hit").isNotNull())
         )
+        cols = [
+            F.lit(table).alias("table_name"),
+            F.col("_hit.rule").alias("rule"),
+            F.col("_hit.column_name").alias("column_name"),
+            "row_id",
+        ]
+        if extra:
+            cols.append(F.col("_hit.extra").alias("_extra"))
+        parts.append(rows.select(*cols))
     return _union(parts).distinct()
 
 
+def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows leaving a required column NULL (every column but the three timestamps)."""
+    return _row_violations(tables, {"not_null"})
+
+
 def check_positive(tables: dict[str, DataFrame]) -> DataFrame:
     """Quantities, prices and amounts that are not above zero once rounded to 2 decimals."""
-    parts = []
-    for table, cols in schemas.POSITIVE.items():
-        if table not in tables:
-            continue
-        df = tables[table]
-        for c in cols:
-            parts.append(df.where(F.round(F.col(c), 2) <= 0).select(*_head(table, "positive", c)))
-    return _union(parts).distinct()
+    return _row_violations(tables, {"positive"})
 
 
 def check_enum(tables: dict[str, DataFrame]) -> DataFrame:
     """Type labels other than the two allowed ones, compared byte for byte; NULLs are not reported."""
-    parts = []
-    for (table, c), allowed in schemas.ENUMS.items():
-        if table not in tables:
-            continue
-        df = tables[table]
-        parts.append(
-            df.where(F.col(c).isNotNull() & ~F.col(c).isin(*allowed)).select(
-                *_head(table, "enum", c), F.col(c).alias("value")
-            )
-        )
-    return _union(parts).distinct()
+    return _row_violations(tables, {"enum"}, extra="value").withColumnRenamed("_extra", "value")
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
@@ -96,36 +127,34 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-NULL references to an account or listing id that does not exist.
 
-    Distinct referenced values (partially aggregated, so a hot account is one row per
-    task) are anti-joined to the parent ids first; only the few missing values are then
+    A parent whose ids are proven few is broadcast and anti-joined map-side. Otherwise the
+    distinct referenced values (partially aggregated, so a hot account is one row per
+    task) are anti-joined to the parent ids first, and only the missing values are
     matched back to the referencing rows, map-side when their count is proven small.
     """
     parts = []
+    small_parent = {}
     for (child, c), (parent, pc) in schemas.FOREIGN_KEYS.items():
         if child not in tables or parent not in tables:
             continue
         refs = tables[child].where(F.col(c).isNotNull()).select("id", F.col(c).alias("_ref"))
         parents = tables[parent].where(F.col(pc).isNotNull()).select(F.col(pc).alias("_ref")).distinct()
-        missing = refs.select("_ref").distinct().join(parents, "_ref", "left_anti")
-        missing = F.broadcast(missing) if is_small(missing) else missing
-        rows = refs.join(missing, "_ref", "left_semi")
+        if parent not in small_parent:
+            small_parent[parent] = is_small(parents)
+        if small_parent[parent]:
+            rows = refs.join(F.broadcast(parents), "_ref", "left_anti")
+        else:
+            missing = refs.select("_ref").distinct().join(parents, "_ref", "left_anti")
+            missing = F.broadcast(missing) if is_small(missing) else missing
+            rows = refs.join(missing, "_ref", "left_semi")
         parts.append(rows.select(*_head(child, "foreign_key", c), F.col("_ref").alias("missing_id")))
     return _union(parts).distinct()
 
 
 def check_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     """Text longer than its declared length, in characters after removing trailing spaces."""
-    parts = []
-    for (table, c), limit in schemas.MAX_LENGTH.items():
-        if table not in tables:
-            continue
-        length = F.length(F.rtrim(F.col(c)))
-        parts.append(
-            tables[table]
-            .where(length > limit)
-            .select(*_head(table, "length", c), length.cast("int").alias("length"))
-        )
-    return _union(parts).distinct()
+    out = _row_violations(tables, {"length"}, extra="length")
+    return out.select(*VIOLATION_KEY, F.col("_extra").cast("int").alias("length"))
 
 
 CHECKS = [check_not_null, check_positive, check_enum, check_unique, check_foreign_keys, check_bounds]
@@ -133,4 +162,6 @@ CHECKS = [check_not_null, check_positive, check_enum, check_unique, check_foreig
 
 def ledger_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation of every declared rule: distinct (table_name, rule, column_name, row_id)."""
-    return _union([check(tables).select(*VIOLATION_KEY) for check in CHECKS]).distinct()
+    row_local = _row_violations(tables, {"not_null", "positive", "enum", "length"})
+    keyed = [check_unique(tables).select(*VIOLATION_KEY), check_foreign_keys(tables).select(*VIOLATION_KEY)]
+    return _union([row_local, *keyed]).distinct()

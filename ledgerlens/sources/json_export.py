@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-}
+JSON_OPTIONS = {"ignoreNullFields": "false"}
+
+
+def iso_local(ts) -> Column:
+    """'yyyy-MM-ddTHH:mm:ss', with the fraction of a second only when it is not zero."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    fraction = F.regexp_replace(F.date_format(c, "SSSSSS"), "0+$", "")
+    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+    return F.when(fraction == "", whole).otherwise(F.concat(whole, F.lit("."), fraction))
 
 
 def json_column(df: DataFrame) -> Column:
     """Every column of ``df`` as one JSON object; NULLs are written as null, never omitted."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
+    fields = [
+        iso_local(f.name).alias(f.name) if isinstance(f.dataType, TimestampNTZType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return F.to_json(F.struct(*fields), JSON_OPTIONS)
 
 
 def to_json_rows(df: DataFrame, key: str | None = None) -> DataFrame:

@@ -171,3 +171,12 @@ def test_large_count_cut_uses_distributed_numbering(spark, monkeypatch):
     monkeypatch.setattr(market, "TOP_K_IN_TASK", 100_000)
     want = [r.user_id for r in market.top_percentile(t, u).collect()]
     assert got == want and len(got) == 3
+
+
+def test_long_leaderboard_uses_distributed_ranks(spark, monkeypatch):
+    u = simple_users(spark, range(1, 41))
+    t = trades(spark, [(i, i, 1, "BUY", 1, f"{i % 6}.00", T0) for i in range(1, 41)] + [(99, 7, 1, "BUY", None, "1", T0)])
+    want = [tuple(r) for r in market.leaderboard(t, u, 25).collect()]
+    monkeypatch.setattr(market, "TOP_K_IN_TASK", 0)
+    got = [tuple(r) for r in market.leaderboard(t, u, 25).collect()]
+    assert got == want and len(got) == 25
