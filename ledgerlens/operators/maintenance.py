@@ -63,22 +63,39 @@ def intake_row_faults(rows: DataFrame, users: DataFrame, stocks: DataFrame) -> D
     accounts = accounts.withColumn("_known_user", F.lit(True))
     listings = bounded_broadcast(listings.withColumn("_known_stock", F.lit(True)))
     price = F.round(F.col("price"), 2)
-    faulty = (
-        F.col("_known_user").isNull()
-        | F.col("_known_stock").isNull()
-        | ~F.coalesce(F.col("transaction_type").isin("BUY", "SELL"), F.lit(False))
-        | F.col("quantity").isNull()
-        | (F.col("quantity") <= 0)
-        | F.col("price").isNull()
-        | (price <= 0)
-        | (price >= F.lit(PRICE_CEILING).cast(DecimalType(12, 2)))
-    )
-    return (
-        rows.join(accounts, "user_id", "left")
-        .join(listings, "stock_id", "left")
-        .withColumn("_faulty", faulty)
-        .drop("_known_user", "_known_stock")
+    faults = {
+        "unknown_account": F.col("_known_user").isNull(),
+        "unknown_listing": F.col("_known_stock").isNull(),
+        "bad_label": ~F.coalesce(F.col("transaction_type").isin("BUY", "SELL"), F.lit(False)),
+        "bad_quantity": F.coalesce(F.col("quantity") <= 0, F.lit(True)),
+        "bad_price": F.coalesce(
+            (price <= 0) | (price >= F.lit(PRICE_CEILING).cast(DecimalType(12, 2))), F.lit(True)
+        ),
+    }
+    flagged = rows.join(accounts, "user_id", "left").join(listings, "stock_id", "left")
+    for name, cond in faults.items():
+        flagged = flagged.withColumn(f"_{name}", cond)
+    any_fault = F.lit(False)
+    for name in faults:
+        any_fault = any_fault | F.col(f"_{name}")
+    return flagged.withColumn("_faulty", any_fault).drop("_known_user", "_known_stock")
+
+
+INTAKE_FAULTS = ["unknown_account", "unknown_listing", "bad_label", "bad_quantity", "bad_price"]
+
+
+def intake_rejections(intake: DataFrame, users: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Every rejected intake batch with its row count and the number of rows with each fault kind.
+
+    Repeated (batch_id, line_no) rows count once; a row may show several faults.
+    """
+    flagged = intake_row_faults(distinct_intake_rows(intake), users, stocks)
+    per_batch = flagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(F.col("_faulty").cast("int")).alias("_bad"),
+        *[F.count(F.when(F.col(f"_{name}"), 1)).alias(name) for name in INTAKE_FAULTS],
     )
+    return per_batch.where(F.col("_bad") == 1).drop("_bad")
 
 
 def split_intake(intake: DataFrame, users: DataFrame, stocks: DataFrame, loaded_batches: DataFrame | None = None):

@@ -40,7 +40,7 @@ def account_snapshot(users, fiat, trades, stocks, user_id, cutoff) -> DataFrame:
     No rows for an unknown account; one row with NULL position columns when it holds none.
     """
     balance = cash.cash_balance(users, fiat, trades, user_id, cutoff)
-    positions = portfolio.holdings(trades, stocks, user_id).withColumn("user_id", F.lit(user_id).cast("bigint"))
+    positions = portfolio.holdings_all_users(trades.where(F.col("user_id") == F.lit(user_id)), stocks)
     return _snapshot(balance, positions, cutoff)
 
 

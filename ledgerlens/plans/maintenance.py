@@ -120,6 +120,13 @@ def fill_defaults_job(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIM
     )
 
 
+def intake_rejections_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected intake batches with counts of each fault kind, so senders can fix them."""
+    return mt.intake_rejections(
+        read_table(spark, root, "trade_intake"), read_table(spark, root, "users"), read_table(spark, root, "stocks")
+    )
+
+
 def assign_ids_job(spark: SparkSession, root: str) -> DataFrame:
     rows = mt.distinct_intake_rows(read_table(spark, root, "trade_intake")).select(*mt.INTAKE_KEY)
     base = mt.max_id(read_table(spark, root, "trades"))
