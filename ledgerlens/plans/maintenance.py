@@ -7,7 +7,6 @@ old version or the complete new one. Re-running a job on its own output changes
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,6 @@ from ledgerlens.operators import maintenance as mt
 from ledgerlens.operators import quality
 from ledgerlens.session import list_dir, new_work_dir, path_exists
 from ledgerlens.sources.tables import (
-    COMMIT_MARKER,
     conform,
     is_committed,
     read_ledger,
@@ -167,6 +165,19 @@ def settled_batches(spark: SparkSession, load_root: str) -> DataFrame | None:
     return appended.unionByName(rejected)
 
 
+def high_water_mark(spark: SparkSession, root: str, load_root: str) -> int:
+    """Largest trade id in the ledger: recorded by the last committed load, else scanned once.
+
+    The base trade table is never changed by loads, so after the first load every later
+    one reads a one-row table instead of the whole id column.
+    """
+    loads = committed_loads(spark, load_root)
+    marks = [table_path(p, "high_water") for p in loads if path_exists(spark, table_path(p, "high_water"))]
+    if marks and len(marks) == len(loads):
+        return int(spark.read.parquet(*marks).agg(F.max("max_id")).first()[0])
+    return mt.max_id(ledger_trades(spark, root, load_root))
+
+
 def ledger_trades(spark: SparkSession, root: str, load_root: str) -> DataFrame:
     """The stored trade ledger: the base table plus every committed intake load."""
     base = read_table(spark, root, "trades")
@@ -194,9 +205,10 @@ def trade_intake_load(
     if not is_committed(spark, target):
         users, stocks = read_table(spark, root, "users"), read_table(spark, root, "stocks")
         accepted, rejected = mt.split_intake(intake, users, stocks, settled_batches(spark, load_root))
-        base = mt.max_id(ledger_trades(spark, root, load_root))
+        base = high_water_mark(spark, root, load_root)
         new = mt.prepare_trades(accepted, load_time, base)
-        write_tables_atomically(spark, {"trades": new, "rejected_batches": rejected}, target)
+        mark = new.agg(F.greatest(F.coalesce(F.max("id"), F.lit(base)), F.lit(base)).alias("max_id"))
+        write_tables_atomically(spark, {"trades": new, "rejected_batches": rejected, "high_water": mark}, target)
     return (
         read_parquet(spark, table_path(target, "trades"), _INTAKE_TRADES),
         spark.read.parquet(table_path(target, "rejected_batches")),

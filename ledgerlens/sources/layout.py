@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.sources.tables import read_parquet, write_tables_atomically
+from ledgerlens.sources.tables import write_tables_atomically
 
 ACCOUNT_BUCKETS = 64
 TRADES_BY_ACCOUNT = "trades_by_account"
