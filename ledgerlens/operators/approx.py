@@ -14,8 +14,10 @@ from pyspark.sql.types import DecimalType
 from ledgerlens.functions import month_start, trade_value
 from ledgerlens.operators.market import user_volumes
 
-# Quantile summaries with this accuracy have a rank error of at most 1/accuracy of n.
-QUANTILE_ACCURACY = 100_000
+# Quantile summaries with accuracy a have a rank error of at most n/a: the top-percentile
+# threshold may miss by 0.01% of the accounts, a listing's quantiles by 0.1% of its trades.
+THRESHOLD_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 
@@ -29,7 +31,7 @@ def top_percentile_threshold(trades: DataFrame) -> DataFrame:
     totals = user_volumes(trades).where(F.col("total_volume").isNotNull())
     return totals.agg(
         F.count(F.lit(1)).alias("n_accounts"),
-        F.percentile_approx("total_volume", 0.99, QUANTILE_ACCURACY).cast(DecimalType(31, 2)).alias("threshold_volume"),
+        F.percentile_approx("total_volume", 0.99, THRESHOLD_ACCURACY).cast(DecimalType(31, 2)).alias("threshold_volume"),
     )
 
 

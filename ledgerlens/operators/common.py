@@ -20,6 +20,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def materialized_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Checkpoint an expensive, usually small join side, then broadcast it if its count is proven small.
+
+    The side is computed once: the size check and the join both read the checkpoint in the
+    shared checkpoint folder instead of recomputing the aggregation behind it.
+    """
+    from ledgerlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    return F.broadcast(saved) if is_small(saved, max_rows) else saved
+
+
 def check_limit(limit: int) -> int:
     """Validate a row limit: zero is allowed (no rows), negative is an error."""
     if limit is None or int(limit) != limit or limit < 0:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators.common import is_small
+from ledgerlens.operators.common import is_small, materialized_side
 
 VIOLATION_KEY = ["table_name", "rule", "column_name", "row_id"]
 
@@ -104,8 +104,9 @@ def check_enum(tables: dict[str, DataFrame]) -> DataFrame:
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose key, email or ticker value occurs on two or more rows of the table.
 
-    Values are counted with a partial aggregation; only duplicated values are joined back
-    to their rows. ``occurrences`` is the number of rows carrying the value.
+    Values are counted with a partial aggregation; the duplicated values are checkpointed
+    once and joined back to their rows, map-side when proven few. ``occurrences`` is the
+    number of rows carrying the value.
     """
     parts = []
     for table, cols in schemas.UNIQUE.items():
@@ -119,7 +120,7 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("occurrences"))
                 .where(F.col("occurrences") > 1)
             )
-            rows = df.select("id", F.col(c).alias("_v")).join(dup, "_v")
+            rows = df.select("id", F.col(c).alias("_v")).join(materialized_side(dup), "_v")
             parts.append(rows.select(*_head(table, "unique", c), "occurrences"))
     return _union(parts).groupBy(*VIOLATION_KEY).agg(F.max("occurrences").alias("occurrences"))
 
@@ -144,8 +145,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         if small_parent[parent]:
             rows = refs.join(F.broadcast(parents), "_ref", "left_anti")
         else:
-            missing = refs.select("_ref").distinct().join(parents, "_ref", "left_anti")
-            missing = F.broadcast(missing) if is_small(missing) else missing
+            missing = materialized_side(refs.select("_ref").distinct().join(parents, "_ref", "left_anti"))
             rows = refs.join(missing, "_ref", "left_semi")
         parts.append(rows.select(*_head(child, "foreign_key", c), F.col("_ref").alias("missing_id")))
     return _union(parts).distinct()
