@@ -132,7 +132,7 @@ def assign_ids_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 LOADS = "trade_loads"
-_INTAKE_TRADES = StructType(
+INTAKE_TRADES = StructType(
     [StructField("batch_id", LongType()), StructField("line_no", schemas.TRADE_INTAKE["line_no"].dataType)]
     + list(schemas.TRADES.fields)
 )
@@ -152,7 +152,7 @@ def loaded_trades(spark: SparkSession, load_root: str) -> DataFrame | None:
     paths = [table_path(p, "trades") for p in committed_loads(spark, load_root)]
     if not paths:
         return None
-    return conform(spark.read.parquet(*paths), _INTAKE_TRADES, "loaded trades")
+    return conform(spark.read.parquet(*paths), INTAKE_TRADES, "loaded trades")
 
 
 def settled_batches(spark: SparkSession, load_root: str) -> DataFrame | None:
@@ -210,7 +210,7 @@ def trade_intake_load(
         mark = new.agg(F.greatest(F.coalesce(F.max("id"), F.lit(base)), F.lit(base)).alias("max_id"))
         write_tables_atomically(spark, {"trades": new, "rejected_batches": rejected, "high_water": mark}, target)
     return (
-        read_parquet(spark, table_path(target, "trades"), _INTAKE_TRADES),
+        read_parquet(spark, table_path(target, "trades"), INTAKE_TRADES),
         spark.read.parquet(table_path(target, "rejected_batches")),
     )
 

@@ -99,6 +99,36 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return read_parquet(spark, table_path(root, name), schema or schemas.TABLES[name])
 
 
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str = "id",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read ledger table ``name`` from a live database over JDBC, checked against its declared schema.
+
+    With ``num_partitions`` the read is split into id ranges between the table's smallest
+    and largest id, one connection per range. The JDBC driver of the database must be on
+    Spark's class path.
+    """
+    props = dict(properties or {})
+    if num_partitions:
+        bounds = (
+            spark.read.jdbc(url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {name}) b",
+                            properties=props)
+            .first()
+        )
+        if bounds is not None and bounds.lo is not None:
+            df = spark.read.jdbc(
+                url, name, column=partition_column, lowerBound=int(bounds.lo), upperBound=int(bounds.hi) + 1,
+                numPartitions=num_partitions, properties=props,
+            )
+            return conform(df, schemas.TABLES[name], f"{url} {name}")
+    return conform(spark.read.jdbc(url, name, properties=props), schemas.TABLES[name], f"{url} {name}")
+
+
 def read_ledger(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four ledger tables under ``root``, keyed by name."""
     return {name: read_table(spark, root, name) for name in schemas.LEDGER_TABLES}
