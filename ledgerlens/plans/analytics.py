@@ -29,30 +29,37 @@ def account_ids_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdings_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID) -> DataFrame:
+    """Long positions of one account per listing over all history (default account 1)."""
     return portfolio.holdings(_t(spark, root, "trades"), _t(spark, root, "stocks"), user_id)
 
 
 def holdings_all_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """Long positions of every trading account per listing, in one job."""
     return portfolio.holdings_all_users(_t(spark, root, "trades"), _t(spark, root, "stocks"))
 
 
 def holdings_as_of_job(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Long positions of every account from trades executed at or before the cutoff."""
     return portfolio.holdings_as_of(_t(spark, root, "trades"), _t(spark, root, "stocks"), cutoff)
 
 
 def short_positions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Net short positions per account and listing, with the size of the shortfall."""
     return portfolio.short_positions(_t(spark, root, "trades"), _t(spark, root, "stocks"))
 
 
 def position_census_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many account-listing positions are long, closed, short or of unknown size."""
     return portfolio.position_census(_t(spark, root, "trades"))
 
 
 def holdings_rollup_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID) -> DataFrame:
+    """One account's net shares per company, flat and short kept, then a TOTAL row."""
     return portfolio.holdings_rollup(_t(spark, root, "trades"), _t(spark, root, "stocks"), user_id)
 
 
 def holdings_rollup_all_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-company net shares and a TOTAL row for every account, with a sort order."""
     return portfolio.holdings_rollup_all_users(
         _t(spark, root, "trades"), _t(spark, root, "stocks"), _t(spark, root, "users")
     )
@@ -63,62 +70,77 @@ def _ledgers(spark, root):
 
 
 def cash_balance_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Cash of one account at the cutoff from deposits, withdrawals, sales and purchases."""
     return cash.cash_balance(*_ledgers(spark, root), user_id, cutoff)
 
 
 def cash_balance_all_users_job(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Cash of every account at the cutoff, 0 for accounts without activity."""
     return cash.cash_balance_all_users(*_ledgers(spark, root), cutoff)
 
 
 def negative_balance_accounts_job(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Accounts whose cash at the cutoff is below zero (shown in red on the dashboard)."""
     return cash.negative_balance_accounts(*_ledgers(spark, root), cutoff)
 
 
 def cash_balance_history_job(
     spark: SparkSession, root: str, first_month="2023-01-01", last_month="2025-01-01"
 ) -> DataFrame:
+    """Cash of every account at midnight on the first of each month in a range."""
     return cash.cash_balance_history(*_ledgers(spark, root), first_month, last_month)
 
 
 def moving_average_job(spark: SparkSession, root: str, stock_id=DEFAULT_STOCK_ID, limit=50) -> DataFrame:
+    """The newest trades of one listing with the mean price of each and the nine before it."""
     return market.moving_average(_t(spark, root, "trades"), stock_id, limit)
 
 
 def moving_average_all_stocks_job(spark: SparkSession, root: str, limit=50) -> DataFrame:
+    """The newest trades of every listing with their ten-trade mean price and position."""
     return market.moving_average_all_stocks(_t(spark, root, "trades"), limit)
 
 
 def leaderboard_job(spark: SparkSession, root: str, limit=10) -> DataFrame:
+    """Known accounts ranked by traded money value, buys and sells alike; the first rows."""
     return market.leaderboard(_t(spark, root, "trades"), _t(spark, root, "users"), limit)
 
 
 def leaderboard_by_stock_job(spark: SparkSession, root: str, limit=10) -> DataFrame:
+    """The top accounts by traded value within every listing, densely ranked."""
     return market.leaderboard_by_stock(_t(spark, root, "trades"), _t(spark, root, "users"), limit)
 
 
 def monthly_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    """Traded value per month with the exact percent change from the previous traded month."""
     return market.monthly_growth(_t(spark, root, "trades"))
 
 
 def monthly_growth_by_stock_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly traded value and growth computed separately for every listing."""
     return market.monthly_growth_by_stock(_t(spark, root, "trades"))
 
 
 def top_percentile_job(spark: SparkSession, root: str) -> DataFrame:
+    """The top one percent of trading accounts by traded value, cut by count."""
     return market.top_percentile(_t(spark, root, "trades"), _t(spark, root, "users"))
 
 
 def top_percentile_threshold_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated traded value needed to be in the top one percent, without a full sort."""
     return approx.top_percentile_threshold(_t(spark, root, "trades"))
 
 
 def monthly_active_traders_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct trading accounts in each month."""
     return approx.monthly_active_traders(_t(spark, root, "trades"))
 
 
 def trade_value_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of trade value per listing."""
     return approx.trade_value_quantiles(_t(spark, root, "trades"))
 
 
 def heavy_traders_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that each make up at least about 0.1% of all traded value."""
     return approx.heavy_traders(_t(spark, root, "trades"))

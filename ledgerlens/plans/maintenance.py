@@ -50,6 +50,7 @@ class RequestBlocked(RuntimeError):
 
 
 def ledger_validation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every violation of the ledger's declared rules in the four stored tables."""
     return quality.ledger_violations(read_ledger(spark, root))
 
 
@@ -113,6 +114,7 @@ def validated_load_job(spark: SparkSession, root: str, target: str | None = None
 
 
 def fill_defaults_job(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
+    """Intake times, with the load time for batches that were sent without any time."""
     return mt.fill_defaults(read_table(spark, root, "trade_intake"), load_time).select(
         "batch_id", "line_no", "executed_at"
     )
@@ -126,6 +128,7 @@ def intake_rejections_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """New trade ids for the stored intake rows, above every stored id, in arrival order."""
     rows = mt.distinct_intake_rows(read_table(spark, root, "trade_intake")).select(*mt.INTAKE_KEY)
     base = mt.max_id(read_table(spark, root, "trades"))
     return mt.assign_ids(rows, mt.INTAKE_KEY, base)
@@ -234,6 +237,7 @@ def stock_listing_merge(spark: SparkSession, submissions: DataFrame, stocks: Dat
 
 
 def stock_listing_merge_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Insert submitted listings with a new ticker into a new listings table; the inserted rows."""
     target = target or new_work_dir(spark, "stock-merge")
     return stock_listing_merge(
         spark, read_table(spark, root, "stock_submissions"), read_table(spark, root, "stocks"), target
@@ -253,6 +257,7 @@ def user_signup_merge(
 def user_signup_merge_job(
     spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, target: str | None = None
 ) -> DataFrame:
+    """Register signups with an untaken email into a new accounts table; the new accounts."""
     target = target or new_work_dir(spark, "signup-merge")
     return user_signup_merge(
         spark, read_table(spark, root, "user_signups"), read_table(spark, root, "users"), load_time, target
@@ -290,6 +295,7 @@ def account_deletion(
 
 
 def account_deletion_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Delete the accounts asked for, with their trades and cash rows; row counts per table."""
     target = target or new_work_dir(spark, "account-deletion")
     tables = {n: read_table(spark, root, n) for n in ["users", "trades", "fiat_transactions"]}
     return account_deletion(spark, read_table(spark, root, "account_closures"), tables, target)

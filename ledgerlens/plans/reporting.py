@@ -13,20 +13,24 @@ from ledgerlens.sources.tables import read_ledger, read_table, table_path, write
 
 
 def account_snapshot_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """One account's balance at the cutoff with its long positions, formatted for display."""
     t = read_ledger(spark, root)
     return reports.account_snapshot(t["users"], t["fiat_transactions"], t["trades"], t["stocks"], user_id, cutoff)
 
 
 def account_snapshot_all_users_job(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """The display snapshot of every account in one job."""
     t = read_ledger(spark, root)
     return reports.account_snapshot_all_users(t["users"], t["fiat_transactions"], t["trades"], t["stocks"], cutoff)
 
 
 def leaderboard_report_job(spark: SparkSession, root: str, limit=10) -> DataFrame:
+    """The leaderboard with display names, money labels and a top-three flag."""
     return reports.leaderboard_report(read_table(spark, root, "trades"), read_table(spark, root, "users"), limit)
 
 
 def growth_series_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly value and growth as a chart series, oldest month first, with month labels."""
     return reports.growth_series(read_table(spark, root, "trades"))
 
 
@@ -59,6 +63,7 @@ def dashboard_load(tables: dict[str, DataFrame], user_id, cutoff, limit: int = 1
 
 
 def dashboard_load_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """One account's dashboard panels from a single read of the ledger."""
     return dashboard_load(read_ledger(spark, root), user_id, cutoff)
 
 
@@ -79,6 +84,7 @@ def dashboard_refresh(spark: SparkSession, tables: dict[str, DataFrame], cutoff,
 
 
 def dashboard_refresh_job(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Rebuild the dashboard report tables for all accounts in a new folder; rows per table."""
     return dashboard_refresh(spark, read_ledger(spark, root), cutoff, new_work_dir(spark, "dashboard"))
 
 
@@ -112,5 +118,6 @@ def cash_movement_lookup_job(spark: SparkSession, root: str, user_id=DEFAULT_USE
 
 
 def ledger_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Size and shape counts of the ledger, one row per metric."""
     t = read_ledger(spark, root)
     return profile.ledger_profile(t["users"], t["stocks"], t["trades"], t["fiat_transactions"])
