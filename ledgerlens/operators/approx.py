@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions import month_start, trade_value
+from ledgerlens.operators.common import saved
 from ledgerlens.operators.market import user_volumes
 
 # Quantile summaries with accuracy a have a rank error of at most n/a: the top-percentile
@@ -68,16 +69,16 @@ HEAVY_SHARE = 0.00095
 def heavy_traders(trades: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Accounts whose absolute traded value is at least ``share`` of the ledger's total.
 
-    Per-account totals come from one partially aggregated pass (exact, so the estimate
-    error is zero); the ledger total is a single global aggregate.
+    Per-account totals come from one partially aggregated pass over the ledger (exact, so
+    the estimate error is zero) and are checkpointed; the ledger total is then summed
+    from those totals, not from the ledger again.
     """
     value = F.abs(trade_value())
     valued = trades.select("user_id", value.alias("_v")).where(F.col("_v").isNotNull())
-    total = valued.agg(F.sum("_v")).first()[0]
+    per_user = saved(valued.groupBy("user_id").agg(F.sum("_v").alias("est_volume")))
+    total = per_user.agg(F.sum("est_volume")).first()[0]
+    out = per_user.select("user_id", F.col("est_volume").cast(DecimalType(31, 2)).alias("est_volume"))
     if total is None:
-        return valued.limit(0).select("user_id", F.col("_v").cast(DecimalType(31, 2)).alias("est_volume"))
-    per_user = valued.groupBy("user_id").agg(F.sum("_v").alias("est_volume"))
+        return out.limit(0)
     bound = F.lit(str(total)).cast(DecimalType(38, 2)) * F.lit(str(share)).cast(DecimalType(10, 8))
-    return per_user.where(F.col("est_volume") >= bound).select(
-        "user_id", F.col("est_volume").cast(DecimalType(31, 2)).alias("est_volume")
-    )
+    return out.where(F.col("est_volume") >= bound)

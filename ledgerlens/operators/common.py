@@ -20,6 +20,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared checkpoint folder.
+
+    For an aggregate read by several actions: they read the checkpoint instead of
+    scanning the ledger again, and a lost executor does not force a recomputation.
+    """
+    from ledgerlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialized_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Checkpoint an expensive, usually small join side, then broadcast it if its count is proven small.
 

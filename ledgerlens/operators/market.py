@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions import growth_percentage, month_start, trade_value
-from ledgerlens.operators.common import check_limit, global_positions
+from ledgerlens.operators.common import check_limit, global_positions, saved
 
 MOVING_WINDOW = 10
 # Up to this many rows a top-k cut runs as a partial top-k in every task; a larger cut
@@ -167,12 +167,13 @@ def top_volume_cut(volumes: DataFrame, k: int) -> DataFrame:
 def top_percentile(trades: DataFrame, users: DataFrame) -> DataFrame:
     """The first ceil(N/100) of the N trading accounts by traded value, then only known accounts.
 
-    This is NTILE(100) = 1 without a single-partition window: N is counted first, then
-    the cut is a top-k.
+    This is NTILE(100) = 1 without a single-partition window: the per-account totals are
+    computed once and checkpointed, N is counted from them, then the cut is a top-k.
     """
-    n = trades.select("user_id").distinct().count()
+    totals = saved(user_volumes(trades))
+    n = totals.count()
     k = math.ceil(n / 100)
-    top = top_volume_cut(user_volumes(trades), k)
+    top = top_volume_cut(totals, k)
     return (
         _named(top, users)
         .orderBy(*_volume_order())
