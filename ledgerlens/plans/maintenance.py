@@ -159,13 +159,16 @@ def loaded_trades(spark: SparkSession, load_root: str) -> DataFrame | None:
 
 
 def settled_batches(spark: SparkSession, load_root: str) -> DataFrame | None:
-    """Batch ids an earlier load appended or rejected; later copies of them are skipped."""
+    """Batch ids an earlier load appended or rejected; later copies of them are skipped.
+
+    Each load lists its batch ids in two small tables, so this never rereads appended trades.
+    """
     loads = committed_loads(spark, load_root)
     if not loads:
         return None
-    appended = spark.read.parquet(*[table_path(p, "trades") for p in loads]).select("batch_id")
+    accepted = spark.read.parquet(*[table_path(p, "accepted_batches") for p in loads]).select("batch_id")
     rejected = spark.read.parquet(*[table_path(p, "rejected_batches") for p in loads]).select("batch_id")
-    return appended.unionByName(rejected)
+    return accepted.unionByName(rejected)
 
 
 def high_water_mark(spark: SparkSession, root: str, load_root: str) -> int:
@@ -211,7 +214,12 @@ def trade_intake_load(
         base = high_water_mark(spark, root, load_root)
         new = mt.prepare_trades(accepted, load_time, base)
         mark = new.agg(F.greatest(F.coalesce(F.max("id"), F.lit(base)), F.lit(base)).alias("max_id"))
-        write_tables_atomically(spark, {"trades": new, "rejected_batches": rejected, "high_water": mark}, target)
+        batches = new.select("batch_id").distinct()
+        write_tables_atomically(
+            spark,
+            {"trades": new, "accepted_batches": batches, "rejected_batches": rejected, "high_water": mark},
+            target,
+        )
     return (
         read_parquet(spark, table_path(target, "trades"), INTAKE_TRADES),
         spark.read.parquet(table_path(target, "rejected_batches")),

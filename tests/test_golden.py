@@ -180,3 +180,16 @@ def test_long_leaderboard_uses_distributed_ranks(spark, monkeypatch):
     monkeypatch.setattr(market, "TOP_K_IN_TASK", 0)
     got = [tuple(r) for r in market.leaderboard(t, u, 25).collect()]
     assert got == want and len(got) == 25
+
+
+def test_growth_with_zero_and_negative_bases(spark):
+    # Made-up faulty rows: a zero price and a negative quantity give zero and negative volumes.
+    t = trades(
+        spark,
+        [(1, 1, 1, "BUY", 5, "0.00", dt.datetime(2024, 1, 5)), (2, 1, 1, "BUY", 1, "100.00", dt.datetime(2024, 2, 5)),
+         (3, 1, 1, "BUY", -1, "100.00", dt.datetime(2024, 3, 5)), (4, 1, 1, "BUY", 1, "50.00", dt.datetime(2024, 4, 5)),
+         (5, 1, 1, "BUY", 3, "0.33", dt.datetime(2024, 5, 5))],
+    )
+    got = {r.trade_month.month: r.growth_percentage for r in market.monthly_growth(t).collect()}
+    # Feb over a zero base is NULL; Mar: (-100 - 100) / 100; Apr: (50 + 100) / -100; May: (0.99 - 50) / 50.
+    assert got == {1: None, 2: None, 3: D("-200.00"), 4: D("-150.00"), 5: D("-98.02")}
