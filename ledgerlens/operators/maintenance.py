@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions import ts_literal
-from ledgerlens.operators.common import bounded_broadcast, global_positions, is_small
+from ledgerlens.operators.common import bounded_broadcast, global_positions, is_small, saved
 
 INTAKE_KEY = ["batch_id", "line_no"]
 # Prices are stored as DECIMAL(10,2): after rounding they must be above zero and below this.
@@ -108,7 +108,9 @@ def split_intake(intake: DataFrame, users: DataFrame, stocks: DataFrame, loaded_
     if loaded_batches is not None:
         rows = rows.join(loaded_batches.select("batch_id").distinct(), "batch_id", "left_anti")
     flagged = intake_row_faults(rows, users, stocks)
-    verdict = flagged.groupBy("batch_id").agg(F.max(F.col("_faulty").cast("int")).alias("_bad"))
+    # One row per batch, checkpointed: the accepted rows and the rejected list both read it,
+    # so the accounts table is probed once.
+    verdict = saved(flagged.groupBy("batch_id").agg(F.max(F.col("_faulty").cast("int")).alias("_bad")))
     rejected = verdict.where(F.col("_bad") == 1).select("batch_id")
     good = verdict.where(F.col("_bad") == 0).select("batch_id")
     accepted = rows.join(good, "batch_id", "left_semi")
