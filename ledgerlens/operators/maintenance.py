@@ -29,6 +29,14 @@ def distinct_intake_rows(intake: DataFrame) -> DataFrame:
     return intake.dropDuplicates(INTAKE_KEY)
 
 
+def add_missing_time(df: DataFrame, column: str, load_time) -> DataFrame:
+    """A batch sent without a time column gets ``load_time`` in it; a column that is present,
+    NULLs included, is kept as sent."""
+    if column in df.columns:
+        return df
+    return df.withColumn(column, ts_literal(load_time))
+
+
 def fill_defaults(intake: DataFrame, load_time) -> DataFrame:
     """Give every row of a batch sent without times (executed_at NULL on all its rows) ``load_time``.
 

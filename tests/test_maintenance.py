@@ -169,3 +169,11 @@ def test_generated_tables_pass_the_rules(spark):
     assert all(2 <= r.n <= 6 for r in per_user.collect())
     again = generate.gen_trades(spark, all_u, all_s, trades(spark, []), 2000, seed=3).repartition(5)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, t.collect()))
+
+
+def test_an_omitted_time_column_gets_the_load_time(spark):
+    load = dt.datetime(2025, 1, 1)
+    batch = spark.createDataFrame([(1, 1), (1, 2)], "batch_id long, line_no int")
+    assert {r.executed_at for r in mt.add_missing_time(batch, "executed_at", load).collect()} == {load}
+    sent = spark.createDataFrame([(1, None)], "batch_id long, executed_at timestamp_ntz")
+    assert mt.add_missing_time(sent, "executed_at", load).first().executed_at is None
