@@ -21,6 +21,10 @@ MOVING_WINDOW = 10
 # Up to this many rows a top-k cut runs as a partial top-k in every task; a larger cut
 # numbers rows with a distributed sort instead.
 TOP_K_IN_TASK = 100_000
+# Per-group limits up to this size run as row_number filters, which Spark turns into a
+# partial group limit before the shuffle (its default window group limit threshold);
+# larger ones use distributed per-group positions.
+GROUP_LIMIT_IN_TASK = 1_000
 
 def _newest_first():
     return [F.col("executed_at").desc_nulls_first(), F.col("id").desc()]
@@ -56,12 +60,14 @@ def moving_average_all_stocks(trades: DataFrame, limit: int = 50) -> DataFrame:
     """moving_average for every listing in one job, with the newest-first ``position``."""
     limit = check_limit(limit)
     cols = ["stock_id", "id", "executed_at", "transaction_type", "quantity", "price"]
-    newest = Window.partitionBy("stock_id").orderBy(*_newest_first())
-    recent = (
-        trades.select(*cols)
-        .withColumn("position", F.row_number().over(newest))
-        .where(F.col("position") <= limit + MOVING_WINDOW - 1)
-    )
+    keep = limit + MOVING_WINDOW - 1
+    if keep <= GROUP_LIMIT_IN_TASK:
+        newest = Window.partitionBy("stock_id").orderBy(*_newest_first())
+        recent = trades.select(*cols).withColumn("position", F.row_number().over(newest)).where(F.col("position") <= keep)
+    else:
+        recent = group_positions(trades.select(*cols), ["stock_id"], _newest_first(), "position").where(
+            F.col("position") <= keep
+        )
     frame = Window.partitionBy("stock_id").orderBy("position").rowsBetween(0, MOVING_WINDOW - 1)
     return (
         recent.withColumn("avg_price_last_10", F.avg("price").over(frame).cast(DecimalType(14, 6)))
@@ -122,10 +128,31 @@ def leaderboard_by_stock(trades: DataFrame, users: DataFrame, limit: int = 10) -
     """The top ``limit`` known accounts by traded value within every listing, densely ranked."""
     limit = check_limit(limit)
     volumes = _named(user_volumes(trades, ("stock_id", "user_id")), users)
-    by_stock = Window.partitionBy("stock_id").orderBy(*_volume_order())
-    top = volumes.withColumn("_n", F.row_number().over(by_stock)).where(F.col("_n") <= limit)
-    rank = F.dense_rank().over(Window.partitionBy("stock_id").orderBy(F.col("total_volume").desc_nulls_first()))
-    return top.select("stock_id", rank.cast("bigint").alias("rank"), "user_id", "user_name", "total_volume")
+    if limit <= GROUP_LIMIT_IN_TASK:
+        by_stock = Window.partitionBy("stock_id").orderBy(*_volume_order())
+        top = volumes.withColumn("_n", F.row_number().over(by_stock)).where(F.col("_n") <= limit)
+        rank = F.dense_rank().over(Window.partitionBy("stock_id").orderBy(F.col("total_volume").desc_nulls_first()))
+        return top.select("stock_id", rank.cast("bigint").alias("rank"), "user_id", "user_name", "total_volume")
+    top = group_positions(volumes, ["stock_id"], _volume_order(), "_n").where(F.col("_n") <= limit)
+    totals = top.select("stock_id", "total_volume").distinct()
+    ranks = group_positions(totals, ["stock_id"], [F.col("total_volume").desc_nulls_first()], "rank")
+    joined = top.join(
+        ranks, (top["stock_id"] == ranks["stock_id"]) & top["total_volume"].eqNullSafe(ranks["total_volume"])
+    )
+    return joined.select(
+        top["stock_id"], ranks["rank"].cast("bigint").alias("rank"), "user_id", "user_name", top["total_volume"]
+    )
+
+
+def group_positions(df: DataFrame, keys: list[str], order: list, name: str) -> DataFrame:
+    """1-based positions within each group of ``keys`` in ``order`` (a total order), with no group in one task.
+
+    Rows get global positions in (keys, order) from a range-partitioned sort, which splits
+    a hot group across tasks; a group's positions are then offsets from its first row.
+    """
+    numbered = global_positions(df, [*[F.col(k).asc() for k in keys], *order], "_g")
+    firsts = numbered.groupBy(*keys).agg(F.min("_g").alias("_first"))
+    return numbered.join(firsts, keys).withColumn(name, F.col("_g") - F.col("_first") + 1).drop("_g", "_first")
 
 
 def _growth_series(trades: DataFrame, keys: list[str]) -> DataFrame:

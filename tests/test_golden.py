@@ -193,3 +193,14 @@ def test_growth_with_zero_and_negative_bases(spark):
     got = {r.trade_month.month: r.growth_percentage for r in market.monthly_growth(t).collect()}
     # Feb over a zero base is NULL; Mar: (-100 - 100) / 100; Apr: (50 + 100) / -100; May: (0.99 - 50) / 50.
     assert got == {1: None, 2: None, 3: D("-200.00"), 4: D("-150.00"), 5: D("-98.02")}
+
+
+def test_long_per_listing_limits_use_distributed_positions(spark, monkeypatch):
+    rows = [(i, i % 7 + 1, i % 3 + 1, "BUY", 1, f"{(i * 37) % 11}.00", T0 + dt.timedelta(minutes=i % 13)) for i in range(1, 200)]
+    t = trades(spark, rows + [(500, 1, 1, "SELL", 2, None, None)])
+    u = simple_users(spark, range(1, 8))
+    want_ma = sorted(map(tuple, market.moving_average_all_stocks(t, 40).collect()))
+    want_lb = sorted(map(tuple, market.leaderboard_by_stock(t, u, 4).collect()))
+    monkeypatch.setattr(market, "GROUP_LIMIT_IN_TASK", 0)
+    assert sorted(map(tuple, market.moving_average_all_stocks(t, 40).collect())) == want_ma
+    assert sorted(map(tuple, market.leaderboard_by_stock(t, u, 4).collect())) == want_lb
