@@ -43,10 +43,13 @@ def moving_average(trades: DataFrame, stock_id, limit: int = 50) -> DataFrame:
     """
     limit = check_limit(limit)
     cols = ["id", "executed_at", "transaction_type", "quantity", "price"]
-    recent = trades.where(F.col("stock_id") == F.lit(stock_id)).select(*cols)
-    recent = recent.orderBy(*_newest_first()).limit(limit + MOVING_WINDOW - 1)
-    newest = Window.orderBy(*_newest_first())
-    ranked = recent.withColumn("_pos", F.row_number().over(newest))
+    listing = trades.where(F.col("stock_id") == F.lit(stock_id)).select(*cols)
+    keep = limit + MOVING_WINDOW - 1
+    if keep <= TOP_K_IN_TASK:
+        recent = listing.orderBy(*_newest_first()).limit(keep)
+        ranked = recent.withColumn("_pos", F.row_number().over(Window.orderBy(*_newest_first())))
+    else:
+        ranked = global_positions(listing, _newest_first(), "_pos").where(F.col("_pos") <= keep)
     frame = Window.orderBy("_pos").rowsBetween(0, MOVING_WINDOW - 1)
     return (
         ranked.withColumn("avg_price_last_10", F.avg("price").over(frame).cast(DecimalType(14, 6)))

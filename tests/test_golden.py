@@ -204,3 +204,11 @@ def test_long_per_listing_limits_use_distributed_positions(spark, monkeypatch):
     monkeypatch.setattr(market, "GROUP_LIMIT_IN_TASK", 0)
     assert sorted(map(tuple, market.moving_average_all_stocks(t, 40).collect())) == want_ma
     assert sorted(map(tuple, market.leaderboard_by_stock(t, u, 4).collect())) == want_lb
+
+
+def test_long_moving_average_uses_distributed_positions(spark, monkeypatch):
+    rows = [(i, 1, 1, "BUY", 1, f"{(i * 37) % 11}.00", T0 + dt.timedelta(minutes=i % 13)) for i in range(1, 120)]
+    t = trades(spark, rows)
+    want = [tuple(r) for r in market.moving_average(t, 1, 60).collect()]
+    monkeypatch.setattr(market, "TOP_K_IN_TASK", 0)
+    assert [tuple(r) for r in market.moving_average(t, 1, 60).collect()] == want
