@@ -26,6 +26,7 @@ TOP_K_IN_TASK = 100_000
 # larger ones use distributed per-group positions.
 GROUP_LIMIT_IN_TASK = 1_000
 
+
 def _newest_first():
     return [F.col("executed_at").desc_nulls_first(), F.col("id").desc()]
 

@@ -165,3 +165,12 @@ def ledger_violations(tables: dict[str, DataFrame]) -> DataFrame:
     row_local = _row_violations(tables, {"not_null", "positive", "enum", "length"})
     keyed = [check_unique(tables).select(*VIOLATION_KEY), check_foreign_keys(tables).select(*VIOLATION_KEY)]
     return _union([row_local, *keyed]).distinct()
+
+
+def validation_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violation counts per (table_name, rule, column_name), for monitoring a ledger's health."""
+    return (
+        ledger_violations(tables)
+        .groupBy("table_name", "rule", "column_name")
+        .agg(F.count(F.lit(1)).alias("violations"))
+    )

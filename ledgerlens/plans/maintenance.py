@@ -54,6 +54,11 @@ def ledger_validation_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.ledger_violations(read_ledger(spark, root))
 
 
+def validation_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts per table, rule and column of the four stored ledger tables."""
+    return quality.validation_summary(read_ledger(spark, root))
+
+
 def _check_job(check, names):
     def job(spark: SparkSession, root: str) -> DataFrame:
         return check({n: read_table(spark, root, n) for n in names})
