@@ -94,6 +94,40 @@ def result_json_export_job(spark: SparkSession, root: str, target: str | None =
     return json_export.export_json(read_table(spark, root, "trades"), target, key="id")
 
 
+def _source_version(spark: SparkSession, root: str) -> str:
+    """A name for the current version of a ledger's trade and cash files (path and modification times)."""
+    import hashlib
+
+    from ledgerlens.session import _fs
+
+    parts = [root.rstrip("/")]
+    for name in ["trades", "fiat_transactions"]:
+        fs, jpath = _fs(spark, table_path(root, name))
+        parts.append(f"{name}:{fs.getFileStatus(jpath).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def ensure_layout(spark: SparkSession, root: str) -> str:
+    """The clustered layout of the ledger at ``root``, written once per version of its files.
+
+    Layouts live under the shared checkpoint folder, named after the source version, so
+    lookups reuse the layout an earlier job wrote for the same files.
+    """
+    from ledgerlens.session import checkpoint_root
+    from ledgerlens.sources.tables import is_committed
+
+    target = f"{checkpoint_root(spark)}/ledgerlens/layout-{_source_version(spark, root)}"
+    if not is_committed(spark, target):
+        try:
+            layout.write_clustered(
+                spark, read_table(spark, root, "trades"), read_table(spark, root, "fiat_transactions"), target
+            )
+        except FileExistsError:
+            if not is_committed(spark, target):
+                raise
+    return target
+
+
 def clustered_trade_layout_job(
     spark: SparkSession, root: str, user_id=DEFAULT_USER_ID, target: str | None = None
 ) -> DataFrame:
@@ -104,17 +138,13 @@ def clustered_trade_layout_job(
 
 
 def stock_trade_lookup_job(spark: SparkSession, root: str, stock_id=DEFAULT_STOCK_ID) -> DataFrame:
-    """One listing's trades from a freshly written listing-clustered layout."""
-    target = new_work_dir(spark, "layout")
-    layout.write_clustered(spark, read_table(spark, root, "trades"), read_table(spark, root, "fiat_transactions"), target)
-    return layout.listing_trades(spark, target, stock_id)
+    """One listing's trades, read from the listing-clustered layout of the ledger."""
+    return layout.listing_trades(spark, ensure_layout(spark, root), stock_id)
 
 
 def cash_movement_lookup_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID) -> DataFrame:
-    """One account's cash movements from a freshly written account-clustered layout."""
-    target = new_work_dir(spark, "layout")
-    layout.write_clustered(spark, read_table(spark, root, "trades"), read_table(spark, root, "fiat_transactions"), target)
-    return layout.account_cash(spark, target, user_id)
+    """One account's cash movements, read from the account-clustered layout of the ledger."""
+    return layout.account_cash(spark, ensure_layout(spark, root), user_id)
 
 
 def ledger_profile_job(spark: SparkSession, root: str) -> DataFrame:

@@ -85,3 +85,16 @@ def test_one_account_read_touches_only_its_bucket(spark, root, scratch):
     assert _files_read(layout.listing_trades(spark, target, 1)) == _files_in(by_listing, "listing=1")
     cash = os.path.join(target, "cash_by_account.parquet")
     assert _files_read(layout.account_cash(spark, target, 1)) == _files_in(cash, f"account_bucket={bucket}")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [analytics.holdings_all_users_job, analytics.cash_balance_all_users_job, analytics.leaderboard_job,
+     analytics.top_percentile_job, analytics.monthly_growth_job],
+)
+def test_per_key_sums_are_partial_before_the_shuffle(spark, root, job):
+    """A hot account is pre-summed in every map task: a partial aggregate sits below each exchange."""
+    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan
+    below = plan.split("Exchange hashpartitioning")[1:]
+    assert any("partial_sum" in part.split("Exchange")[0] for part in below)
