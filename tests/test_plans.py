@@ -90,7 +90,7 @@ def test_one_account_read_touches_only_its_bucket(spark, root, scratch):
 @pytest.mark.parametrize(
     "job",
     [analytics.holdings_all_users_job, analytics.cash_balance_all_users_job, analytics.leaderboard_job,
-     analytics.top_percentile_job, analytics.monthly_growth_job],
+     analytics.monthly_growth_job, analytics.leaderboard_by_stock_job],
 )
 def test_per_key_sums_are_partial_before_the_shuffle(spark, root, job):
     """A hot account is pre-summed in every map task: a partial aggregate sits below each exchange."""
