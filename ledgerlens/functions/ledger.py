@@ -79,6 +79,13 @@ def growth_percentage(current="current_volume", previous="previous_volume") -> C
     return F.when(prev.isNull() | (prev == 0) | cur.isNull(), F.lit(None).cast(DecimalType(38, 2))).otherwise(value)
 
 
+def resolve_cutoff(value=None):
+    """The cutoff to use: ``value``, or the local wall-clock time now, read once per job."""
+    import datetime as _dt
+
+    return _dt.datetime.now() if value is None else value
+
+
 def ts_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a naive ``datetime`` or an ISO string; zoned values are rejected."""
     import datetime as _dt

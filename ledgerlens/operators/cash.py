@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions import cash_delta, trade_cash_delta, ts_literal
+from ledgerlens.functions.ledger import resolve_cutoff
 
 BALANCE_TYPE = DecimalType(32, 2)
 
@@ -51,21 +52,23 @@ def _with_accounts(accounts: DataFrame, sums: DataFrame, cutoff) -> DataFrame:
     )
 
 
-def cash_balance_all_users(users: DataFrame, fiat: DataFrame, trades: DataFrame, cutoff) -> DataFrame:
-    """Balance of every users row at ``cutoff``: (user_id, user_name, total_fiat_balance, calculated_at)."""
+def cash_balance_all_users(users: DataFrame, fiat: DataFrame, trades: DataFrame, cutoff=None) -> DataFrame:
+    """Balance of every users row at ``cutoff`` (default: now): (user_id, user_name, total_fiat_balance, calculated_at)."""
+    cutoff = resolve_cutoff(cutoff)
     return _with_accounts(users, _balances(cash_flows(fiat, trades, cutoff=cutoff)), cutoff)
 
 
-def cash_balance(users: DataFrame, fiat: DataFrame, trades: DataFrame, user_id, cutoff) -> DataFrame:
-    """Balance of one account at ``cutoff``; no row when the account is not in users."""
+def cash_balance(users: DataFrame, fiat: DataFrame, trades: DataFrame, user_id, cutoff=None) -> DataFrame:
+    """Balance of one account at ``cutoff`` (default: now); no row when the account is not in users."""
+    cutoff = resolve_cutoff(cutoff)
     sums = _balances(cash_flows(fiat, trades, user_id=user_id, cutoff=cutoff))
     return _with_accounts(users.where(F.col("id") == F.lit(user_id)), sums, cutoff)
 
 
-def negative_balance_accounts(users: DataFrame, fiat: DataFrame, trades: DataFrame, cutoff) -> DataFrame:
-    """Accounts whose balance at ``cutoff`` is below zero."""
+def negative_balance_accounts(users: DataFrame, fiat: DataFrame, trades: DataFrame, cutoff=None) -> DataFrame:
+    """Accounts whose balance at ``cutoff`` (default: now) is below zero."""
     return (
-        cash_balance_all_users(users, fiat, trades, cutoff)
+        cash_balance_all_users(users, fiat, trades, resolve_cutoff(cutoff))
         .where(F.col("total_fiat_balance") < 0)
         .select("user_id", "user_name", "total_fiat_balance")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import money_label, month_label, shares_label, timestamp_label, ts_literal
+from ledgerlens.functions.ledger import resolve_cutoff
 from ledgerlens.operators import cash, market, portfolio
 
 SNAPSHOT_COLUMNS = [
@@ -34,18 +35,21 @@ def _snapshot(balances: DataFrame, positions: DataFrame, cutoff) -> DataFrame:
     )
 
 
-def account_snapshot(users, fiat, trades, stocks, user_id, cutoff) -> DataFrame:
+def account_snapshot(users, fiat, trades, stocks, user_id, cutoff=None) -> DataFrame:
     """One account's balance at ``cutoff`` with each long position (all history), formatted.
 
     No rows for an unknown account; one row with NULL position columns when it holds none.
+    The cutoff defaults to now.
     """
+    cutoff = resolve_cutoff(cutoff)
     balance = cash.cash_balance(users, fiat, trades, user_id, cutoff)
     positions = portfolio.holdings_all_users(trades.where(F.col("user_id") == F.lit(user_id)), stocks)
     return _snapshot(balance, positions, cutoff)
 
 
-def account_snapshot_all_users(users, fiat, trades, stocks, cutoff) -> DataFrame:
+def account_snapshot_all_users(users, fiat, trades, stocks, cutoff=None) -> DataFrame:
     """account_snapshot for every users row in one job."""
+    cutoff = resolve_cutoff(cutoff)
     balances = cash.cash_balance_all_users(users, fiat, trades, cutoff)
     return _snapshot(balances, portfolio.holdings_all_users(trades, stocks), cutoff)
 

@@ -212,3 +212,12 @@ def test_long_moving_average_uses_distributed_positions(spark, monkeypatch):
     want = [tuple(r) for r in market.moving_average(t, 1, 60).collect()]
     monkeypatch.setattr(market, "TOP_K_IN_TASK", 0)
     assert [tuple(r) for r in market.moving_average(t, 1, 60).collect()] == want
+
+
+def test_default_cutoff_is_now(spark):
+    u = simple_users(spark, [1])
+    f = fiat(spark, [(1, 1, "DEPOSIT", "10000", T0), (2, 1, "WITHDRAWAL", "2000", T0)])
+    t = trades(spark, [(1, 1, 1, "BUY", 10, "300", T0), (2, 1, 1, "SELL", 1, "5", dt.datetime(2999, 1, 1))])
+    row = cash.cash_balance(u, f, t, 1).first()
+    assert row.total_fiat_balance == D("5000.00")
+    assert abs((row.calculated_at - dt.datetime.now()).total_seconds()) < 600
