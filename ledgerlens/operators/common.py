@@ -11,8 +11,12 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows.
+
+    Takes at most ``max_rows + 1`` one-column marker rows, scanning partitions a few at a
+    time, so a large side is recognised after reading little of it.
+    """
+    return len(df.select(F.lit(1).alias("_row")).take(max_rows + 1)) <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
