@@ -210,3 +210,36 @@ def top_percentile(trades: DataFrame, users: DataFrame) -> DataFrame:
         .orderBy(*_volume_order())
         .select("user_id", "user_name", "total_volume", F.lit(1).cast("int").alias("percentile_group"))
     )
+
+
+def cohort_activity(trades: DataFrame, users: DataFrame) -> DataFrame:
+    """Activity of signup cohorts: per (signup month, trade month), active accounts and traded value.
+
+    Accounts are grouped by the month of ``users.created_at`` (NULL forms its own cohort);
+    trades without a time and accounts not in users are left out. Trades are first summed
+    per (account, month) with partial aggregation, so the join to the accounts and the
+    distinct count both run on one row per account and month.
+    """
+    per_account = (
+        trades.where(F.col("executed_at").isNotNull())
+        .groupBy("user_id", month_start("executed_at").alias("trade_month"))
+        .agg(F.sum(trade_value()).alias("_v"), F.count(F.lit(1)).alias("_n"))
+    )
+    cohorts = users.select(F.col("id").alias("user_id"), month_start("created_at").alias("cohort_month")).distinct()
+    joined = per_account.join(cohorts, "user_id")
+    return (
+        joined.groupBy("cohort_month", "trade_month")
+        .agg(
+            F.count(F.lit(1)).alias("active_accounts"),
+            F.sum("_n").alias("trade_rows"),
+            F.sum("_v").alias("traded_volume"),
+        )
+        .select(
+            "cohort_month",
+            "trade_month",
+            F.months_between("trade_month", "cohort_month").cast("int").alias("months_since_signup"),
+            "active_accounts",
+            "trade_rows",
+            "traded_volume",
+        )
+    )

@@ -144,3 +144,8 @@ def trade_value_quantiles_approx_job(spark: SparkSession, root: str) -> DataFram
 def heavy_traders_approx_job(spark: SparkSession, root: str) -> DataFrame:
     """Accounts that each make up at least about 0.1% of all traded value."""
     return approx.heavy_traders(_t(spark, root, "trades"))
+
+
+def cohort_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Active accounts, trade rows and traded value per signup month and trade month."""
+    return market.cohort_activity(_t(spark, root, "trades"), _t(spark, root, "users"))
