@@ -60,18 +60,21 @@ def conform(df: DataFrame, schema: StructType, what: str = "table") -> DataFrame
     )
 
 
-# Paths whose stored schema matched the declared one exactly, keyed by (path, declared
-# schema, modification time): a later read of an unchanged path skips the footer check.
+# Single-file tables whose stored schema matched the declared one exactly, keyed by (path,
+# declared schema, modification time): a later read of the unchanged file skips the footer
+# check. Folders are always checked, since files can be added without changing their time.
 _VERIFIED: dict[tuple[str, str, int], bool] = {}
 
 
 def _modified(spark: SparkSession, path: str) -> int | None:
+    """Modification time of a single-file table; None for folders, whose time may not change."""
     from ledgerlens.session import _fs
 
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return None
-    return int(fs.getFileStatus(jpath).getModificationTime())
+    status = fs.getFileStatus(jpath)
+    return int(status.getModificationTime()) if status.isFile() else None
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
