@@ -98,11 +98,11 @@ def _source_version(spark: SparkSession, root: str) -> str:
     """A name for the current version of a ledger's trade and cash files (path and modification times)."""
     import hashlib
 
-    from ledgerlens.session import _fs
+    from ledgerlens.session import fs_path
 
     parts = [root.rstrip("/")]
     for name in ["trades", "fiat_transactions"]:
-        fs, jpath = _fs(spark, table_path(root, name))
+        fs, jpath = fs_path(spark, table_path(root, name))
         parts.append(f"{name}:{fs.getFileStatus(jpath).getModificationTime()}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 

@@ -35,7 +35,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -43,13 +44,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = fs_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path``; empty when it does not exist."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = fs_path(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
@@ -57,8 +58,8 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` in one file-system rename: the commit step of every write."""
-    fs, jsrc = _fs(spark, src)
-    _, jdst = _fs(spark, dst)
+    fs, jsrc = fs_path(spark, src)
+    _, jdst = fs_path(spark, dst)
     parent = jdst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -68,11 +69,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this job created itself in the same run."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = fs_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = fs_path(spark, path)
     fs.create(jpath, True).close()

@@ -68,9 +68,9 @@ _VERIFIED: dict[tuple[str, str, int], bool] = {}
 
 def _modified(spark: SparkSession, path: str) -> int | None:
     """Modification time of a single-file table; None for folders, whose time may not change."""
-    from ledgerlens.session import _fs
+    from ledgerlens.session import fs_path
 
-    fs, jpath = _fs(spark, path)
+    fs, jpath = fs_path(spark, path)
     if not fs.exists(jpath):
         return None
     status = fs.getFileStatus(jpath)
