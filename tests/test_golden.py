@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlens.operators import cash, market, portfolio, quality
-from tests.ledger_rows import T0, fiat, simple_users, stocks, trades
+from tests.ledger_rows import T0, fiat, simple_users, stocks, trades, users
 
 D = Decimal
 
@@ -221,3 +221,23 @@ def test_default_cutoff_is_now(spark):
     row = cash.cash_balance(u, f, t, 1).first()
     assert row.total_fiat_balance == D("5000.00")
     assert abs((row.calculated_at - dt.datetime.now()).total_seconds()) < 600
+
+
+def test_cohort_activity_counts_accounts_once_per_month(spark):
+    u = users(
+        spark,
+        [(1, "A", "a@example.com", dt.datetime(2024, 1, 15)), (2, "B", "b@example.com", dt.datetime(2024, 1, 20)),
+         (3, "C", "c@example.com", None)],
+    )
+    t = trades(
+        spark,
+        [(1, 1, 1, "BUY", 1, "10.00", dt.datetime(2024, 1, 20)), (2, 1, 1, "SELL", 2, "10.00", dt.datetime(2024, 1, 21)),
+         (3, 2, 1, "BUY", 1, "5.00", dt.datetime(2024, 3, 1)), (4, 3, 1, "BUY", 1, "1.00", dt.datetime(2024, 3, 2)),
+         (5, 9, 1, "BUY", 1, "1.00", dt.datetime(2024, 3, 2)), (6, 1, 1, "BUY", 1, "1.00", None)],
+    )
+    got = {
+        (r.cohort_month, r.trade_month, r.months_since_signup, r.active_accounts, r.trade_rows, r.traded_volume)
+        for r in market.cohort_activity(t, u).collect()
+    }
+    jan, mar = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)
+    assert got == {(jan, jan, 0, 1, 2, D("30.00")), (jan, mar, 2, 1, 1, D("5.00")), (None, mar, None, 1, 1, D("1.00"))}
