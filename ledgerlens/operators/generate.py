@@ -140,7 +140,8 @@ def gen_trades(
     """``count`` random trades between existing accounts and listings (ids may have gaps).
 
     Accounts and listings get dense positions, and each trade joins the positions its
-    hashes pick, so the choice is uniform however the ids are spread.
+    hashes pick, so the choice is uniform however the ids are spread. Position tables
+    proven small are broadcast, so the generated trades are never shuffled for them.
     """
     if count < 0:
         raise ValueError("count must be >= 0")
@@ -165,7 +166,7 @@ def gen_trades(
         _ago(now, seed, "time", 0, 730, i).alias("executed_at"),
     )
     return (
-        drawn.join(accounts, "_u")
+        drawn.join(bounded_broadcast(accounts), "_u")
         .join(bounded_broadcast(listings), "_s")
         .select("id", "user_id", "stock_id", "transaction_type", "quantity", "price", "executed_at")
     )
