@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from ledgerlens import schemas
 from ledgerlens.operators import maintenance as mt
 from ledgerlens.operators import quality
+from ledgerlens.operators.common import saved
 from ledgerlens.session import list_dir, new_work_dir, path_exists
 from ledgerlens.sources.tables import (
     conform,
@@ -293,7 +294,8 @@ def account_deletion(
     spark: SparkSession, closures: DataFrame, tables: dict[str, DataFrame], target: str
 ) -> DataFrame:
     """Delete requested accounts with all their trades and cash rows, writing the three tables together."""
-    ids = mt.accounts_to_delete(closures, tables["users"])
+    # The ids are read by three size checks and three anti-joins: compute them once.
+    ids = saved(mt.accounts_to_delete(closures, tables["users"]))
     kept = {
         "users": mt.without_accounts(tables["users"], ids, "id"),
         "trades": mt.without_accounts(tables["trades"], ids, "user_id"),
