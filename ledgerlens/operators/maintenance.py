@@ -62,13 +62,13 @@ def assign_ids(rows: DataFrame, order: list[str], base: int, name: str = "id") -
 
 def intake_row_faults(rows: DataFrame, users: DataFrame, stocks: DataFrame) -> DataFrame:
     """Flag each intake row with ``_faulty``: an unknown account or listing, a bad label, a bad quantity or price."""
-    accounts = users.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id")).distinct()
+    accounts = users.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id"))
     listings = stocks.where(F.col("id").isNotNull()).select(F.col("id").alias("stock_id")).distinct()
     asked = rows.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     if is_small(asked):
         # Few accounts in this intake: probe the accounts table map-side instead of shuffling it.
         accounts = accounts.join(F.broadcast(asked), "user_id", "left_semi")
-    accounts = accounts.withColumn("_known_user", F.lit(True))
+    accounts = accounts.distinct().withColumn("_known_user", F.lit(True))
     listings = bounded_broadcast(listings.withColumn("_known_stock", F.lit(True)))
     price = F.round(F.col("price"), 2)
     faults = {
