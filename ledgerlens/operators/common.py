@@ -10,13 +10,39 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Size checks of plans over a few unchanged files, keyed by (plan, limit, files and their
+# modification times): a dimension table is checked once, not once per query.
+_CHECKED: dict[tuple, bool] = {}
+_CACHEABLE_FILES = 16
+
+
+def _file_key(df: DataFrame, max_rows: int):
+    from ledgerlens.session import fs_path
+
+    files = df.inputFiles()
+    if not files or len(files) > _CACHEABLE_FILES:
+        return None
+    stamps = []
+    for f in files:
+        fs, jpath = fs_path(df.sparkSession, f)
+        stamps.append(int(fs.getFileStatus(jpath).getModificationTime()))
+    return (df.semanticHash(), max_rows, tuple(files), tuple(stamps))
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows.
 
     Takes at most ``max_rows + 1`` one-column marker rows, scanning partitions a few at a
-    time, so a large side is recognised after reading little of it.
+    time, so a large side is recognised after reading little of it. The answer for a plan
+    over a few files is remembered until one of them changes.
     """
-    return len(df.select(F.lit(1).alias("_row")).take(max_rows + 1)) <= max_rows
+    key = _file_key(df, max_rows)
+    if key is not None and key in _CHECKED:
+        return _CHECKED[key]
+    small = len(df.select(F.lit(1).alias("_row")).take(max_rows + 1)) <= max_rows
+    if key is not None:
+        _CHECKED[key] = small
+    return small
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
