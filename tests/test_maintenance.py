@@ -177,3 +177,15 @@ def test_an_omitted_time_column_gets_the_load_time(spark):
     assert {r.executed_at for r in mt.add_missing_time(batch, "executed_at", load).collect()} == {load}
     sent = spark.createDataFrame([(1, None)], "batch_id long, executed_at timestamp_ntz")
     assert mt.add_missing_time(sent, "executed_at", load).first().executed_at is None
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_new_ids_do_not_depend_on_how_intake_is_split(spark, parts):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    intake = spark.read.parquet(os.path.join(root, "trade_intake.parquet"))
+    rows = mt.distinct_intake_rows(intake).select(*mt.INTAKE_KEY)
+    want = sorted(map(tuple, mt.assign_ids(rows, mt.INTAKE_KEY, 1000).collect()))
+    got = sorted(map(tuple, mt.assign_ids(rows.repartition(parts), mt.INTAKE_KEY, 1000).collect()))
+    assert got == want
+    keys = [r[:2] for r in want]
+    assert [r[2] for r in want] == list(range(1001, 1001 + len(keys))) and keys == sorted(keys)
