@@ -77,3 +77,15 @@ def test_growth_matches_exact_decimal_arithmetic(spark, pairs):
         ctx.prec = 80
         want = [_exact_growth(c, p) for c, p in pairs]
     assert got == want
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=14), min_size=1, max_size=15))
+def test_lengths_count_code_points_after_trailing_spaces(spark, tickers):
+    from ledgerlens.operators import quality
+    from tests.ledger_rows import stocks
+
+    rows = [(i, t + " " * (i % 3), "Co") for i, t in enumerate(tickers)]
+    got = {r.row_id: r.length for r in quality.check_bounds({"stocks": stocks(spark, rows)}).collect()}
+    want = {i: len(t.rstrip(" ")) for i, t, _ in rows if len(t.rstrip(" ")) > 10}
+    assert got == want
