@@ -56,8 +56,9 @@ def _floor_div(num: Column, den: Column) -> Column:
     one step in either direction with exact integer products.
     """
     q = F.floor(num / den).cast(DecimalType(38, 0))
-    q = F.when(q * den > num, q - 1).otherwise(q)
-    return F.when((q + 1) * den <= num, q + 1).otherwise(q)
+    too_big = F.when(q * den > num, F.lit(1)).otherwise(F.lit(0))
+    too_small = F.when((q + 1) * den <= num, F.lit(1)).otherwise(F.lit(0))
+    return q - too_big + too_small
 
 
 def growth_percentage(current="current_volume", previous="previous_volume") -> Column:
@@ -73,9 +74,8 @@ def growth_percentage(current="current_volume", previous="previous_volume") -> C
     p = (prev * 100).cast(cents)
     abs_d, abs_p = F.abs(d), F.abs(p)
     hundredths = _floor_div(abs_d * 20000 + abs_p, abs_p * 2)
-    negative = (d < 0) != (p < 0)
-    signed = F.when(negative & (d != 0), -hundredths).otherwise(hundredths)
-    value = (signed * F.lit(0.01).cast(DecimalType(2, 2))).cast(DecimalType(38, 2))
+    sign = F.when((d < 0) != (p < 0), F.lit(-1)).otherwise(F.lit(1))
+    value = (hundredths * sign * F.lit(0.01).cast(DecimalType(2, 2))).cast(DecimalType(38, 2))
     return F.when(prev.isNull() | (prev == 0) | cur.isNull(), F.lit(None).cast(DecimalType(38, 2))).otherwise(value)
 
 
