@@ -241,3 +241,14 @@ def test_cohort_activity_counts_accounts_once_per_month(spark):
     }
     jan, mar = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)
     assert got == {(jan, jan, 0, 1, 2, D("30.00")), (jan, mar, 2, 1, 1, D("5.00")), (None, mar, None, 1, 1, D("1.00"))}
+
+
+def test_census_counts_positions_of_unknown_size(spark):
+    # Made-up faulty rows: NULL quantities on one position, a lower-case label on another.
+    t = trades(
+        spark,
+        [(1, 1, 1, "BUY", None, "1.00", T0), (2, 1, 1, "SELL", None, "1.00", T0),
+         (3, 2, 1, "buy", 5, "1.00", T0), (4, 2, 2, "BUY", 5, "1.00", T0), (4, 2, 2, "BUY", 5, "1.00", T0)],
+    )
+    got = dict(tuple(r) for r in portfolio.position_census(t).collect())
+    assert got == {"long": 1, "closed": 0, "short": 1, "unknown": 1}
