@@ -189,3 +189,20 @@ def test_new_ids_do_not_depend_on_how_intake_is_split(spark, parts):
     assert got == want
     keys = [r[:2] for r in want]
     assert [r[2] for r in want] == list(range(1001, 1001 + len(keys))) and keys == sorted(keys)
+
+
+def test_signup_merge_compares_emails_byte_for_byte(spark, scratch):
+    # Made-up accounts and signups.
+    stored = users(spark, [(5, "Old", "a@example.com", T0)])
+    signups = spark.createDataFrame(
+        [(1, "Same", "a@example.com", T0), (2, "Case", "A@example.com", T0), (3, "Space", " a@example.com", T0),
+         (4, "Later", "A@example.com", T0), (5, None, "b@example.com", T0), (6, "Long", "x" * 101, T0)],
+        schemas.USER_SIGNUPS,
+    )
+    load = dt.datetime(2025, 1, 1)
+    target = os.path.join(scratch, "merged")
+    new = sorted(tuple(r) for r in maintenance.user_signup_merge(spark, signups, stored, load, target).collect())
+    assert new == [(6, "Case", "A@example.com", load, 2), (7, "Space", " a@example.com", load, 3)]
+    assert spark.read.parquet(os.path.join(target, "invalid.parquet")).count() == 2
+    merged = spark.read.parquet(os.path.join(target, "users.parquet"))
+    assert maintenance.user_signup_merge(spark, signups, merged, load, os.path.join(scratch, "again")).count() == 0
