@@ -206,3 +206,17 @@ def test_signup_merge_compares_emails_byte_for_byte(spark, scratch):
     assert spark.read.parquet(os.path.join(target, "invalid.parquet")).count() == 2
     merged = spark.read.parquet(os.path.join(target, "users.parquet"))
     assert maintenance.user_signup_merge(spark, signups, merged, load, os.path.join(scratch, "again")).count() == 0
+
+
+def test_delisting_a_traded_listing_refuses_the_whole_request(spark, scratch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    report = {r.stock_id: r for r in maintenance.stock_delisting_job(spark, root, stock_ids=(58, 59, 60, 99, 46)).collect()}
+    assert report[46].trade_rows > 0 and not any(r.deleted for r in report.values())
+    assert report[99].listed is False
+    target = os.path.join(scratch, "refused")
+    with pytest.raises(maintenance.RequestBlocked):
+        maintenance.stock_delisting(
+            spark, [58, 46], spark.read.parquet(os.path.join(root, "stocks.parquet")),
+            spark.read.parquet(os.path.join(root, "trades.parquet")), target,
+        )
+    assert not os.path.exists(target)
