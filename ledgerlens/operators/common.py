@@ -32,14 +32,13 @@ def _file_key(df: DataFrame, max_rows: int):
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows.
 
-    Takes at most ``max_rows + 1`` one-column marker rows, scanning partitions a few at a
-    time, so a large side is recognised after reading little of it. The answer for a plan
-    over a few files is remembered until one of them changes.
+    The rows are counted where they lie and only the total reaches the driver. The answer
+    for a plan over a few files is remembered until one of them changes.
     """
     key = _file_key(df, max_rows)
     if key is not None and key in _CHECKED:
         return _CHECKED[key]
-    small = len(df.select(F.lit(1).alias("_row")).take(max_rows + 1)) <= max_rows
+    small = df.count() <= max_rows
     if key is not None:
         _CHECKED[key] = small
     return small
