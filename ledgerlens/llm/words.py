@@ -53,7 +53,7 @@ def normalised(text: str | None) -> bytes:
     return b" ".join(text.encode("utf-8", "surrogatepass").lower().split()) if text else b""
 
 
-def slabs(texts: Iterable[str | None], size: int = 1 << 22) -> Iterator[list[bytes]]:
+def slabs(texts: Iterable[str | None], size: int = 1 << 21) -> Iterator[list[bytes]]:
     """Normalised texts in lists of about ``size`` bytes; a longer text is a list of its own."""
     held, total = [], 0
     for text in texts:
