@@ -151,6 +151,8 @@ def fitted(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Fac
             np.concatenate(found["ids"].tolist()).astype(np.int64), np.concatenate(found["values"].tolist()).astype(float),
             found["ids"].map(len).to_numpy(), found["label"].to_numpy(float),
         )
+    else:
+        machine.factors[:] = 0
     return machine
 
 
