@@ -24,8 +24,13 @@ def shares_label(shares) -> Column:
 
 
 def timestamp_label(ts) -> Column:
-    """Day-first 24-hour label, 'dd/MM/yyyy, HH:mm:ss'."""
-    return F.date_format(_c(ts), "dd/MM/yyyy, HH:mm:ss")
+    """Day-first 24-hour label, 'dd/MM/yyyy, HH:mm:ss', of a time without a zone.
+
+    Built from the time's own text: ``date_format`` would read it in the session's zone and
+    move times that a clock change skips.
+    """
+    text = _c(ts).cast("timestamp_ntz").cast("string")
+    return F.regexp_replace(text, r"^(\S+)-(\d\d)-(\d\d) (\d\d:\d\d:\d\d).*$", "$3/$2/$1, $4")
 
 
 def month_label(ts) -> Column:

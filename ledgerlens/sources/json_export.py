@@ -10,11 +10,12 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
 def iso_local(ts) -> Column:
-    """'yyyy-MM-ddTHH:mm:ss', with the fraction of a second only when it is not zero."""
+    """'yyyy-MM-ddTHH:mm:ss', with the fraction of a second only when it is not zero.
+
+    The text of a time without a zone has this form already, whatever the session's zone.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    fraction = F.regexp_replace(F.date_format(c, "SSSSSS"), "0+$", "")
-    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(fraction == "", whole).otherwise(F.concat(whole, F.lit("."), fraction))
+    return F.translate(c.cast("string"), " ", "T")
 
 
 def json_column(df: DataFrame) -> Column:
