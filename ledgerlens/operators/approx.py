@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions import month_start, trade_value
-from ledgerlens.operators.common import saved
+from ledgerlens.operators.common import bounded_broadcast, saved
 from ledgerlens.operators.market import user_volumes
 
 # Quantile summaries with accuracy a have a rank error of at most n/a: the top-percentile
 # threshold may miss by 0.01% of the accounts, a listing's quantiles by 0.1% of its trades.
 THRESHOLD_ACCURACY = 10_000
 QUANTILE_ACCURACY = 1_000
+# Amounts in cents below 2**53 keep every digit in a double.
+EXACT_IN_DOUBLE = 2**53 // 100
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 
@@ -29,10 +31,12 @@ def top_percentile_threshold(trades: DataFrame) -> DataFrame:
     The 99th percentile of per-account totals from a quantile summary; its rank is within
     N/accuracy of the k-th largest total, k = ceil(N/100).
     """
-    totals = user_volumes(trades).where(F.col("total_volume").isNotNull())
+    totals = saved(user_volumes(trades).where(F.col("total_volume").isNotNull()))
+    estimate = totals.agg(F.percentile_approx(F.col("total_volume").cast("double"), 0.99, THRESHOLD_ACCURACY)).first()[0]
+    # The summary holds doubles; the answer is the stored total that the double stands for.
+    stored = F.min(F.when(F.col("total_volume").cast("double") >= F.lit(estimate), F.col("total_volume")))
     return totals.agg(
-        F.count(F.lit(1)).alias("n_accounts"),
-        F.percentile_approx("total_volume", 0.99, THRESHOLD_ACCURACY).cast(DecimalType(31, 2)).alias("threshold_volume"),
+        F.count(F.lit(1)).alias("n_accounts"), stored.cast(DecimalType(31, 2)).alias("threshold_volume")
     )
 
 
@@ -46,19 +50,32 @@ def monthly_active_traders(trades: DataFrame) -> DataFrame:
 
 
 def trade_value_quantiles(trades: DataFrame) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of trade value per listing, with exact counts."""
-    value = trade_value()
-    q = F.percentile_approx(value, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    out = (
-        trades.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
-        .groupBy("stock_id")
-        .agg(F.count(F.lit(1)).alias("trade_rows"), q.alias("_q"))
+    """Approximate median, 90th and 99th percentile of trade value per listing, with exact counts.
+
+    A listing without any valued trade has a count of 0 and NULL percentiles. The summaries
+    hold doubles; for listings with values that a double rounds, a second pass finds the
+    stored value that each answer stands for.
+    """
+    valued = trades.select("stock_id", trade_value().alias("_v"))
+    q = F.percentile_approx(F.col("_v").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    found = saved(
+        valued.groupBy("stock_id").agg(F.count("_v").alias("trade_rows"), q.alias("_q"), F.max(F.abs("_v")).alias("_top"))
     )
-    return out.select(
-        "stock_id",
-        "trade_rows",
-        *[F.col("_q")[i].cast(DecimalType(21, 2)).alias(name) for i, name in enumerate(["p50", "p90", "p99"])],
+    names = ["p50", "p90", "p99"]
+    rounded = found.where(F.col("_top") >= EXACT_IN_DOUBLE)
+    if not rounded.isEmpty():
+        stored = [F.min(F.when(F.col("_v").cast("double") >= F.col("_q")[i], F.col("_v"))).alias(n) for i, n in enumerate(names)]
+        sides = rounded.select(F.col("stock_id").alias("_s"), "_q")
+        exact = valued.join(bounded_broadcast(sides), F.col("stock_id").eqNullSafe(F.col("_s"))).groupBy("stock_id").agg(*stored)
+        rest = found.where(F.col("_top").isNull() | (F.col("_top") < EXACT_IN_DOUBLE))
+        exact = exact.join(found.select(F.col("stock_id").alias("_s"), "trade_rows"), F.col("stock_id").eqNullSafe(F.col("_s")))
+        exact = exact.select("stock_id", "trade_rows", *[F.col(n).cast(DecimalType(21, 2)).alias(n) for n in names])
+    else:
+        rest, exact = found, None
+    plain = rest.select(
+        "stock_id", "trade_rows", *[F.col("_q")[i].cast(DecimalType(21, 2)).alias(n) for i, n in enumerate(names)]
     )
+    return plain if exact is None else plain.unionByName(exact)
 
 
 # Accounts at or above this share of all traded value are reported; the cut sits between
