@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import profile, reports
 from ledgerlens.plans.analytics import DEFAULT_CUTOFF, DEFAULT_STOCK_ID, DEFAULT_USER_ID
-from ledgerlens.session import new_work_dir
+from ledgerlens.session import new_work_dir, path_exists
 from ledgerlens.sources import json_export, layout
 from ledgerlens.sources.tables import read_ledger, read_table, table_path, write_tables_atomically
 
@@ -95,16 +95,16 @@ def result_json_export_job(spark: SparkSession, root: str, target: str | None =
 
 
 def _source_version(spark: SparkSession, root: str) -> str:
-    """A name for the current version of a ledger's trade and cash files (path and modification times)."""
-    import hashlib
+    """A name for the current version of a ledger's trade and cash files.
 
-    from ledgerlens.session import fs_path
-
-    parts = [root.rstrip("/")]
-    for name in ["trades", "fiat_transactions"]:
-        fs, jpath = fs_path(spark, table_path(root, name))
-        parts.append(f"{name}:{fs.getFileStatus(jpath).getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    It depends on the path, size and time of every file, also in subfolders; the files
+    are listed and hashed by Spark and their content is not read.
+    """
+    paths = [table_path(root, name) for name in ["trades", "fiat_transactions"]]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    count, marks = files.agg(F.count(F.lit(1)), F.bit_xor(mark)).first()
+    return f"{count}-{(marks or 0) & (2**64 - 1):016x}"
 
 
 def ensure_layout(spark: SparkSession, root: str) -> str:
@@ -114,17 +114,14 @@ def ensure_layout(spark: SparkSession, root: str) -> str:
     lookups reuse the layout an earlier job wrote for the same files.
     """
     from ledgerlens.session import checkpoint_root
-    from ledgerlens.sources.tables import is_committed
 
     target = f"{checkpoint_root(spark)}/ledgerlens/layout-{_source_version(spark, root)}"
-    if not is_committed(spark, target):
-        try:
-            layout.write_clustered(
-                spark, read_table(spark, root, "trades"), read_table(spark, root, "fiat_transactions"), target
-            )
-        except FileExistsError:
-            if not is_committed(spark, target):
-                raise
+    if not layout.is_complete(spark, target):
+        # A layout that another job is writing, or left without its index, is not waited for.
+        target = new_work_dir(spark, "layout") if path_exists(spark, target) else target
+        layout.write_clustered(
+            spark, read_table(spark, root, "trades"), read_table(spark, root, "fiat_transactions"), target
+        )
     return target
 
 

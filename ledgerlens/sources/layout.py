@@ -1,13 +1,12 @@
 """Clustered storage of the ledgers for fast one-account and one-listing reads.
 
-Trades and cash rows are written as Parquet folders partitioned by a hash bucket of the
-account (``account_bucket``) or by the listing id, and sorted by that key inside every
-file. A lookup filters on the bucket literal, so Spark prunes every folder of other
-buckets before listing files, and Parquet row-group statistics on the sorted key skip
-most of the rest. Buckets keep the file count bounded however many accounts there are.
-
-Writes range-partition on (bucket, key, id), so one hot account is spread over several
-write tasks instead of landing whole in one.
+Trades and cash rows are written as Parquet files that each hold a range of accounts, or as
+one folder per listing. A small index beside them names the files that hold each account, so
+a lookup opens those files only, however many there are; Parquet row-group statistics on the
+sorted key skip most of what is left.
+
+Writes range-partition on (key, id), so one hot account is spread over several write tasks
+instead of landing whole in one.
 """
 
 from __future__ import annotations
@@ -16,64 +15,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.sources.tables import write_tables_atomically
+from ledgerlens.sources.tables import is_committed, table_path, write_tables_atomically
 
-ACCOUNT_BUCKETS = 64
 TRADES_BY_ACCOUNT = "trades_by_account"
 TRADES_BY_LISTING = "trades_by_listing"
 CASH_BY_ACCOUNT = "cash_by_account"
+INDEX = "account_files"
 
 
-def account_bucket(user_id, buckets: int = ACCOUNT_BUCKETS):
-    """Bucket of an account id (a column or a literal value)."""
-    col = user_id if isinstance(user_id, F.Column) else F.lit(user_id)
-    return F.pmod(F.xxhash64(col.cast("bigint")), F.lit(buckets)).cast("int")
-
-
-def _clustered(df: DataFrame, part: str, key: str, write_tasks: int) -> DataFrame:
-    return df.repartitionByRange(write_tasks, part, key, "id").sortWithinPartitions(part, key, "id")
+def _clustered(df: DataFrame, key: str, write_tasks: int) -> DataFrame:
+    return df.repartitionByRange(write_tasks, key, "id").sortWithinPartitions(key, "id")
 
 
 def write_clustered(
-    spark: SparkSession,
-    trades: DataFrame,
-    fiat: DataFrame,
-    target: str,
-    buckets: int = ACCOUNT_BUCKETS,
-    write_tasks: int | None = None,
+    spark: SparkSession, trades: DataFrame, fiat: DataFrame, target: str, write_tasks: int | None = None
 ) -> str:
-    """Write trades by account, trades by listing and cash by account under ``target``, together."""
+    """Write trades by account, trades by listing and cash by account under ``target``, then their index."""
     tasks = write_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_account = _clustered(trades.withColumn("account_bucket", account_bucket(F.col("user_id"), buckets)),
-                            "account_bucket", "user_id", tasks)
-    by_listing = _clustered(trades.withColumn("listing", F.col("stock_id")), "listing", "stock_id", tasks)
-    cash = _clustered(fiat.withColumn("account_bucket", account_bucket(F.col("user_id"), buckets)),
-                      "account_bucket", "user_id", tasks)
-    tables = {TRADES_BY_ACCOUNT: by_account, TRADES_BY_LISTING: by_listing, CASH_BY_ACCOUNT: cash}
-    partition_cols = {TRADES_BY_ACCOUNT: "account_bucket", TRADES_BY_LISTING: "listing", CASH_BY_ACCOUNT: "account_bucket"}
-    return write_tables_atomically(spark, tables, target, partition_by=partition_cols)
+    tables = {
+        TRADES_BY_ACCOUNT: _clustered(trades, "user_id", tasks),
+        TRADES_BY_LISTING: _clustered(trades.withColumn("listing", F.col("stock_id")), "listing", tasks),
+        CASH_BY_ACCOUNT: _clustered(fiat, "user_id", tasks),
+    }
+    write_tables_atomically(spark, tables, target, partition_by={TRADES_BY_LISTING: "listing"})
+    write_index(spark, target)
+    return target
 
 
-def _path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def write_index(spark: SparkSession, root: str) -> None:
+    """List, for every account, the files of the layout that hold its rows."""
+    held = {
+        name: spark.read.parquet(table_path(root, name))
+        .select("user_id", F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"))
+        .distinct()
+        for name in [TRADES_BY_ACCOUNT, CASH_BY_ACCOUNT]
+    }
+    tables = {name: df.repartitionByRange("user_id").sortWithinPartitions("user_id") for name, df in held.items()}
+    write_tables_atomically(spark, tables, f"{root.rstrip('/')}/{INDEX}")
 
 
-def account_trades(spark: SparkSession, root: str, user_id, buckets: int = ACCOUNT_BUCKETS) -> DataFrame:
-    """Every stored trade of one account, read from its bucket only."""
-    df = spark.read.parquet(_path(root, TRADES_BY_ACCOUNT))
-    hit = df.where((F.col("account_bucket") == account_bucket(user_id, buckets)) & (F.col("user_id") == F.lit(user_id)))
-    return hit.select(*schemas.TRADES.fieldNames())
+def is_complete(spark: SparkSession, root: str) -> bool:
+    """True once the layout at ``root`` and its index are written."""
+    return is_committed(spark, f"{root.rstrip('/')}/{INDEX}")
+
+
+def _of_account(spark: SparkSession, root: str, name: str, user_id) -> DataFrame:
+    """The rows of one account, read from the files that hold some of them."""
+    index = spark.read.parquet(table_path(f"{root.rstrip('/')}/{INDEX}", name))
+    files = [r.file for r in index.where(F.col("user_id") == F.lit(user_id)).select("file").collect()]
+    path = table_path(root, name)
+    if not files:
+        return spark.read.parquet(path).limit(0)
+    return spark.read.parquet(*[f"{path}/{f}" for f in files]).where(F.col("user_id") == F.lit(user_id))
+
+
+def account_trades(spark: SparkSession, root: str, user_id) -> DataFrame:
+    """Every stored trade of one account."""
+    return _of_account(spark, root, TRADES_BY_ACCOUNT, user_id).select(*schemas.TRADES.fieldNames())
+
+
+def account_cash(spark: SparkSession, root: str, user_id) -> DataFrame:
+    """Every stored cash movement of one account."""
+    return _of_account(spark, root, CASH_BY_ACCOUNT, user_id).select(*schemas.FIAT_TRANSACTIONS.fieldNames())
 
 
 def listing_trades(spark: SparkSession, root: str, stock_id) -> DataFrame:
     """Every stored trade of one listing, read from that listing's folder only."""
-    df = spark.read.parquet(_path(root, TRADES_BY_LISTING))
+    df = spark.read.parquet(table_path(root, TRADES_BY_LISTING))
     hit = df.where((F.col("listing") == F.lit(stock_id)) & (F.col("stock_id") == F.lit(stock_id)))
     return hit.select(*schemas.TRADES.fieldNames())
-
-
-def account_cash(spark: SparkSession, root: str, user_id, buckets: int = ACCOUNT_BUCKETS) -> DataFrame:
-    """Every stored cash movement of one account, read from its bucket only."""
-    df = spark.read.parquet(_path(root, CASH_BY_ACCOUNT))
-    hit = df.where((F.col("account_bucket") == account_bucket(user_id, buckets)) & (F.col("user_id") == F.lit(user_id)))
-    return hit.select(*schemas.FIAT_TRANSACTIONS.fieldNames())

@@ -69,3 +69,18 @@ def test_dashboard_panels_equal_the_reports(spark):
     refresh = {r.table_name: r.rows for r in reporting.dashboard_refresh_job(spark, root).collect()}
     assert refresh["account_snapshots"] == reporting.account_snapshot_all_users_job(spark, root).count()
     assert refresh["leaderboard_report"] == len(want)
+
+
+def test_lookups_see_files_that_arrive_in_a_subfolder(spark, scratch):
+    from ledgerlens.plans import reporting
+    from tests.ledger_rows import T0, fiat, trades
+
+    def add(n, folder=""):
+        path = os.path.join(scratch, "trades.parquet", folder)
+        trades(spark, [(n, 1, 1, "BUY", 1, "1.00", T0)]).write.mode("append").parquet(path)
+
+    fiat(spark, [(1, 1, "DEPOSIT", "1.00", T0)]).write.parquet(os.path.join(scratch, "fiat_transactions.parquet"))
+    add(1, "day=1")
+    assert reporting.stock_trade_lookup_job(spark, scratch).count() == 1
+    add(2, "day=1")
+    assert reporting.stock_trade_lookup_job(spark, scratch).count() == 2

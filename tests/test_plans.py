@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import analytics
 from ledgerlens.sources import layout
@@ -68,23 +69,23 @@ def _files_read(df) -> int:
     return int(scan.metrics().apply("numFiles").value())
 
 
-def _files_in(path: str, part: str | None = None) -> int:
-    return sum(
-        1 for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet") and (part is None or os.path.basename(d) == part)
-    )
+def _files_with(spark, path: str, key: str, value: int) -> int:
+    """Files below ``path`` that hold rows of the given key."""
+    rows = spark.read.parquet(path).where(F.col(key) == value)
+    return rows.select(F.input_file_name()).distinct().count()
 
 
-def test_one_account_read_touches_only_its_bucket(spark, root, scratch):
+def test_lookups_open_only_files_with_the_requested_key(spark, root, scratch):
     target = os.path.join(scratch, "layout")
-    layout.write_clustered(spark, read_table(spark, root, "trades"), read_table(spark, root, "fiat_transactions"), target)
-    bucket = spark.range(1).select(layout.account_bucket(1)).first()[0]
-    by_account = os.path.join(target, "trades_by_account.parquet")
-    assert _files_read(layout.account_trades(spark, target, 1)) == _files_in(by_account, f"account_bucket={bucket}")
-    assert _files_read(layout.account_trades(spark, target, 1)) < _files_in(by_account)
+    tables = {n: read_table(spark, root, n) for n in ["trades", "fiat_transactions"]}
+    layout.write_clustered(spark, tables["trades"], tables["fiat_transactions"], target, write_tasks=16)
+    for user in [1, 2, 17, 40]:
+        for name, read in [("trades_by_account", layout.account_trades), ("cash_by_account", layout.account_cash)]:
+            held = _files_with(spark, os.path.join(target, f"{name}.parquet"), "user_id", user)
+            assert held == 0 or _files_read(read(spark, target, user)) == held
     by_listing = os.path.join(target, "trades_by_listing.parquet")
-    assert _files_read(layout.listing_trades(spark, target, 1)) == _files_in(by_listing, "listing=1")
-    cash = os.path.join(target, "cash_by_account.parquet")
-    assert _files_read(layout.account_cash(spark, target, 1)) == _files_in(cash, f"account_bucket={bucket}")
+    assert _files_read(layout.listing_trades(spark, target, 1)) == _files_with(spark, by_listing, "stock_id", 1)
+    assert layout.account_trades(spark, target, -5).count() == 0
 
 
 @pytest.mark.parametrize(
