@@ -164,17 +164,16 @@ def loaded_trades(spark: SparkSession, load_root: str) -> DataFrame | None:
     return conform(spark.read.parquet(*paths), INTAKE_TRADES, "loaded trades")
 
 
-def settled_batches(spark: SparkSession, load_root: str) -> DataFrame | None:
-    """Batch ids an earlier load appended or rejected; later copies of them are skipped.
+def appended_batches(spark: SparkSession, load_root: str) -> DataFrame | None:
+    """Batch ids an earlier load appended; later copies of them are skipped.
 
-    Each load lists its batch ids in two small tables, so this never rereads appended trades.
+    Rejected batches are not among them, so a corrected batch loads. Each load lists its
+    batch ids in a small table, so this never rereads appended trades.
     """
     loads = committed_loads(spark, load_root)
     if not loads:
         return None
-    accepted = spark.read.parquet(*[table_path(p, "accepted_batches") for p in loads]).select("batch_id")
-    rejected = spark.read.parquet(*[table_path(p, "rejected_batches") for p in loads]).select("batch_id")
-    return accepted.unionByName(rejected)
+    return spark.read.parquet(*[table_path(p, "accepted_batches") for p in loads]).select("batch_id")
 
 
 def high_water_mark(spark: SparkSession, root: str, load_root: str) -> int:
@@ -207,16 +206,16 @@ def trade_intake_load(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate intake batches, then append the accepted ones to the trade ledger in one commit.
 
-    Returns (appended rows, rejected batch ids), both read back from the commit. Batches
-    an earlier load appended or rejected are skipped, so a re-sent batch is never
-    appended twice and a batch is never appended in part; a load whose id is already
+    Returns (appended rows, rejected batch ids), both read back from the commit. ``intake``
+    holds whole batches. Batches an earlier load appended are skipped, so a re-sent batch is
+    never appended twice, while a corrected batch is judged anew; a load whose id is already
     committed is returned as it was, so re-running after a failure never appends twice.
     """
     load_id = load_id or uuid.uuid4().hex[:16]
     target = f"{load_root.rstrip('/')}/{LOADS}/{load_id}"
     if not is_committed(spark, target):
         users, stocks = read_table(spark, root, "users"), read_table(spark, root, "stocks")
-        accepted, rejected = mt.split_intake(intake, users, stocks, settled_batches(spark, load_root))
+        accepted, rejected = mt.split_intake(intake, users, stocks, appended_batches(spark, load_root))
         base = high_water_mark(spark, root, load_root)
         new = mt.prepare_trades(accepted, load_time, base)
         mark = new.agg(F.greatest(F.coalesce(F.max("id"), F.lit(base)), F.lit(base)).alias("max_id"))
@@ -232,9 +231,11 @@ def trade_intake_load(
     )
 
 
-def trade_intake_load_job(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
-    """Load the stored intake batches into a fresh trade-load folder; the appended rows."""
-    load_root = new_work_dir(spark, "trade-intake")
+def trade_intake_load_job(
+    spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, load_root: str | None = None
+) -> DataFrame:
+    """Load the stored intake batches into ``load_root``, by default a fresh folder; the appended rows."""
+    load_root = load_root or new_work_dir(spark, "trade-intake")
     appended, _ = trade_intake_load(spark, read_table(spark, root, "trade_intake"), root, load_root, load_time)
     return appended
 
