@@ -12,10 +12,10 @@ D = Decimal
 
 
 def test_leaderboard_ranks_buys_and_sells_by_money(spark):
-    u = simple_users(spark, [1, 2], {1: "Elon", 2: "Zuck"})
+    u = simple_users(spark, [1, 2], {1: "Ada Quill", 2: "Bo Fenn"})
     t = trades(spark, [(1, 1, 1, "BUY", 100, "100.00", T0), (2, 2, 1, "SELL", 10, "50.00", T0)])
     rows = [tuple(r) for r in market.leaderboard(t, u, 10).collect()]
-    assert rows == [(1, 1, "Elon", D("10000.00")), (2, 2, "Zuck", D("500.00"))]
+    assert rows == [(1, 1, "Ada Quill", D("10000.00")), (2, 2, "Bo Fenn", D("500.00"))]
 
 
 def test_negative_price_and_amount_are_violations(spark):
