@@ -9,8 +9,9 @@ arise next to a merge are extended.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,12 +32,12 @@ class PairIndex:
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, vocab: Vocabulary) -> None:
         # Position 0 and the last one are walls, and so is one position between two pre-tokens.
         n = len(ids) + len(lengths) + 1
-        at = np.arange(len(ids)) + np.repeat(np.arange(len(lengths)), lengths) + 1
+        at = np.arange(1, len(ids) + 1, dtype=np.int32) + np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         self.vocab = vocab
-        self.ids = np.full(n, -1)
+        self.ids = np.full(n, -1, np.int32)
         self.ids[at] = ids
-        self.next = np.arange(1, n + 1)
-        self.before = np.arange(-1, n - 1)
+        self.next = np.arange(1, n + 1, dtype=np.int32)
+        self.before = np.arange(-1, n - 1, dtype=np.int32)
         self.lists: dict[int, list[np.ndarray]] = {}
         self.active: list[int] = []
         self.add(at)
@@ -90,7 +91,7 @@ class PairIndex:
                 free = self.next[p]
             else:
                 free = -1
-        return np.array(taken)
+        return np.array(taken, np.int32)
 
 
 def encode_pieces(pieces: list[str], vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -111,17 +112,22 @@ class Codec:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = {s: np.uint32(i).tobytes() for s, i in self.vocab.special.items()}
+        self.places: defaultdict[str, int] = defaultdict()  # pre-tokens, numbered as they turn up
+        self.places.default_factory = self.places.__len__
+        self.codes = [np.uint32(i).tobytes() for i in self.vocab.special.values()]
+        for special in self.vocab.special:
+            self.places[special]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [self.vocab.pieces(t) if t else [] for t in texts]
-        if len(self.known) > KNOWN_PIECES:
+        if len(self.codes) > KNOWN_PIECES:
             self._forget()
-        if new := list(set(chain.from_iterable(pieces)) - self.known.keys()):
+        place = self.places.__getitem__
+        found = [np.fromiter(map(place, self.vocab.pieces(t) if t else []), np.int32) for t in texts]
+        if new := list(islice(self.places, len(self.codes), None)):
             ids, lengths = encode_pieces(new, self.vocab)
             raw, ends = ids.tobytes(), (4 * np.cumsum(lengths)).tolist()
-            self.known.update((p, raw[a:b]) for p, a, b in zip(new, [0, *ends], ends))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.uint32) for p in pieces]
+            self.codes += [raw[a:b] for a, b in zip([0, *ends], ends)]
+        return [np.frombuffer(b"".join(map(self.codes.__getitem__, p.tolist())), np.uint32) for p in found]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; bytes that are no UTF-8 become replacement characters."""

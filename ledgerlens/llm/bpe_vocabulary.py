@@ -81,7 +81,7 @@ class Vocabulary:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of ids; the number of merges where there is none."""
-        keys = (left << 32) | right
+        keys = (left.astype(np.int64) << 32) | right
         slots = self._slots(keys)
         held = self._slot_keys[slots]
         ranks = np.where(held == keys, self._slot_ranks[slots], len(self.merges))
