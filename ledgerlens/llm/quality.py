@@ -144,12 +144,13 @@ def fitted(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Fac
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``rows`` ids
     described = F.pandas_udf(_features, "ids array<int>, values array<float>")
-    found = sample.select("label", described("text").alias("f")).select("label", "f.*").toPandas()
+    found = sample.select("label", described("text").alias("f")).select("label", "f.*").toArrow()
     machine = FactorisationMachine()
     if len(found):
+        ids, values = (found.column(c).combine_chunks() for c in ("ids", "values"))
         machine.fit(
-            np.concatenate(found["ids"].tolist()).astype(np.int64), np.concatenate(found["values"].tolist()).astype(float),
-            found["ids"].map(len).to_numpy(), found["label"].to_numpy(float),
+            ids.flatten().to_numpy(), values.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64),
+            found.column("label").to_numpy().astype(float),
         )
     else:
         machine.factors[:] = 0
