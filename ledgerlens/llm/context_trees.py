@@ -247,8 +247,11 @@ def log_probabilities(keys: np.ndarray, counts: np.ndarray, upper: _UpperTree) -
     return total
 
 
-def _scored_keys(upper: _UpperTree, tokens: float, distinct: float):
-    """Give every chunk the value of each of its keys: a log10 probability, words also their count's sign."""
+def _scored_keys(upper: _UpperTree):
+    """Give every chunk one number for each of its keys: a byte's log10 probability or a word's count.
+
+    Four bytes each will do: counts are exact up to 2**24, and nearly so beyond.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, offsets in whole_groups(batches, "shard"):
@@ -256,10 +259,8 @@ def _scored_keys(upper: _UpperTree, tokens: float, distinct: float):
                 part = group.slice(a, b - a)
                 keys, counts = _shard_counts(part)
                 words = int(np.searchsorted(keys, _WORD))
-                value = np.r_[
-                    log_probabilities(keys[:words], counts[:words], upper) if words else np.zeros(0),
-                    counts[words:],
-                ]
+                chance = log_probabilities(keys[:words], counts[:words], upper) if words else np.zeros(0)
+                value = np.r_[chance, counts[words:]].astype(np.float32)
                 own = [np.frombuffer(k, np.uint64) for k in part.column("keys").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("chunk").combine_chunks(), pa.array([k.tobytes() for k in own], pa.binary()),
@@ -275,7 +276,7 @@ def _score_chunk(tokens: float, distinct: float):
 
     def score(texts: pa.Table, values: pa.Table) -> pa.Table:
         keys = np.concatenate([np.frombuffer(k, np.uint64) for k in values.column("keys").to_pylist()])
-        value = np.concatenate([np.frombuffer(v, float) for v in values.column("values").to_pylist()])
+        value = np.concatenate([np.frombuffer(v, np.float32) for v in values.column("values").to_pylist()]).astype(float)
         order = np.argsort(keys, kind="stable")
         keys, value = keys[order], value[order]
         end = value[np.searchsorted(keys, _END_WORD)]
@@ -341,7 +342,7 @@ def code_lengths(docs: DataFrame) -> DataFrame:
         else:
             (counts if kind else inside)[a, b] = value
     values = counted.mapInArrow(
-        _scored_keys(_UpperTree(counts, inside), *totals), "chunk long, keys binary, values binary"
+        _scored_keys(_UpperTree(counts, inside)), "chunk long, keys binary, values binary"
     )
     scored = docs.groupBy("chunk").cogroup(values.groupBy("chunk")).applyInArrow(
         _score_chunk(*totals),
