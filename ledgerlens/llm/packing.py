@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,8 +22,8 @@ from ledgerlens.llm.tokenizer_files import read_tokenizer
 
 CAPACITY = 2048
 END_ID = 1
-POOL_TOKENS = 1 << 22  # tokens packed together: about 2000 sequences
-KNOWN_WORDS = 1_000_000  # words whose ids a Python worker remembers before it starts anew
+POOL_TOKENS = 1 << 20  # tokens packed together: about 500 sequences
+KNOWN_WORDS = 300_000  # words in each half of what a Python worker remembers, also between tasks
 PER_TOKEN, PER_PAIR = 1.0, 1.0 / 1024  # a piece of 1024 tokens pays as much for attention as for the rest
 
 PIECES = (
@@ -77,24 +78,53 @@ class WordTokenizer:
         self.library = Tokenizer.from_str(text)
         self.library.no_truncation()
         self.library.no_padding()
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         if self._ids("a b\nc") != self._ids("a") + self._ids("b") + self._ids("c"):
             raise ValueError("packing needs a tokenizer that drops the blanks between words")
+        self.lowers = self._ids("AÉ") == self._ids("aé")
+        ends = [e for e in ".,!?;:" if self._ids("a" + e) == self._ids("a " + e)]
+        self.ends = {e: array("I", self._ids(e)).tobytes() for e in ends}
 
     def _ids(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
+    def _plain(self, text: str) -> str:
+        """The text in lower case, so that fewer words are new, unless that could change its ids."""
+        lower = text.lower() if self.lowers and "\u03a3" not in text else text  # a final sigma differs
+        return text if any(s in lower for s in self.special) else lower
+
+    def _add(self, new: set[str]) -> None:
+        """Encode new words; letters and one mark after them are encoded apart."""
+        split = [w for w in new if w[-1:] in self.ends and w[:-1].isalpha()]
+        new.difference_update(split)
+        new.update({w[:-1] for w in split} - self.known.keys())
+        words = list(new)
+        coded = self.library.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, coded))
+        self.known.update((w, self.known[w[:-1]] + self.ends[w[-1]]) for w in split)
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        words = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        if new := list(set(chain.from_iterable(words)) - self.known.keys()):
-            coded = self.library.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, coded))
+        words = [self._plain(t).replace("\n", " ").split(" ") if t else [] for t in texts]
+        if len(self.known) > KNOWN_WORDS:  # words that come up again move over from the older half
+            self.known, self.older = {}, self.known
+        new = set(chain.from_iterable(words)) - self.known.keys()
+        if again := new & self.older.keys():
+            self.known.update((w, self.older[w]) for w in again)
+            new -= again
+        if new:
+            self._add(new)
         look = self.known.__getitem__
         return [np.frombuffer(b"".join(map(look, w)), np.uint32) for w in words]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(text: str) -> WordTokenizer:
+    """The tokenizer of a file's content, once per Python worker, with all words that it has seen."""
+    return WordTokenizer(text)
+
+
 def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pack the texts of ``docs`` (doc_id, text, any other columns) into training sequences.
 
@@ -103,7 +133,7 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
     32-bit), the document's tokens and the sequence's estimated cost. ``tokenizer`` is the
     content of a tokenizer file that drops blanks. Each document is followed by ``end_id``, so
     a null or empty text is one token; rows with a repeated or null doc_id are documents of
-    their own. Sequences are filled within a task from pools of about four million tokens,
+    their own. Sequences are filled within a task from pools of about a million tokens,
     without any shuffle, and only one sequence's worth of places stays free in each pool.
     """
     if capacity < 1:
@@ -124,7 +154,7 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
         )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         doc_ids, ids, total, first = [], [], 0, None
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
