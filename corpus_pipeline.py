@@ -42,7 +42,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All remaining documents in training sequences of 2048 tokens, one row per piece."""
-    return packed(docs, read_tokenizer(None, "word_bpe_49k.json"))
+    return packed(docs, read_tokenizer(None, "word_bpe_49k.json"), keep_words=False)
 
 
 STAGES = [

@@ -125,7 +125,9 @@ def word_tokenizer(text: str) -> WordTokenizer:
     return WordTokenizer(text)
 
 
-def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def packed(
+    docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, keep_words: bool = True
+) -> DataFrame:
     """Pack the texts of ``docs`` (doc_id, text, any other columns) into training sequences.
 
     One row per piece of a document: its place in the document (``start``, ``length``) and in
@@ -135,6 +137,9 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
     a null or empty text is one token; rows with a repeated or null doc_id are documents of
     their own. Sequences are filled within a task from pools of about a million tokens,
     without any shuffle, and only one sequence's worth of places stays free in each pool.
+
+    With ``keep_words`` a Python worker keeps the words that it knows for its next task. That
+    saves time, but holds up to 200 MB that later stages of the same session may need.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -171,6 +176,8 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
                     doc_ids, ids, total = [], [], 0
         if ids:
             yield pieces(doc_ids, ids, first)
+        if not keep_words:
+            word_tokenizer.cache_clear()
 
     # A task numbers its sequences from its own range of ids.
     rows = docs.select(
