@@ -19,6 +19,8 @@ from ledgerlens.llm.tokenizer_files import read_tokenizer
 from ledgerlens.operators.common import is_small, saved
 from ledgerlens.session import new_work_dir
 
+NEAR_DUPLICATE = 80  # percent of shared shingles from which one of two documents is enough
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
@@ -35,7 +37,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest doc_id."""
-    copies = saved(near_duplicate_groups(docs).filter("not kept").select("doc_id").distinct())
+    copies = saved(near_duplicate_groups(docs, NEAR_DUPLICATE).filter("not kept").select("doc_id").distinct())
     copies = F.broadcast(copies) if is_small(copies) else copies
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import comb
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ from ledgerlens.operators.common import is_small, saved
 
 WORDS = 5
 SIMILARITY = 85  # percent
-BANDS, ROWS = 30, 7  # a pair at the threshold shares no band with a probability below 1e-5
+UNMET = 1e-5  # highest probability that a pair at the threshold shares no band
+VALUES = 256  # signature values that the bands may take; more of them let fewer unlike pairs meet
 BATCH = 35  # signature values compared between two looks at the posterior
 MISS = 1e-6
 BLOCK = 512  # members of a bucket or cluster compared in one task with as many others
@@ -41,15 +42,32 @@ def shingle_sets(texts) -> Iterator[np.ndarray]:
             yield own[np.r_[True, own[1:] != own[:-1]]] if len(own) else own
 
 
-@lru_cache(maxsize=1)
-def _permutations() -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=8)
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and rows a band at which pairs of this similarity meet, but for ``UNMET``.
+
+    Takes the longest bands that fit into ``VALUES``; a very low similarity needs more values.
+    """
+    if not 1 <= percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    t, best = min(percent, 99) / 100, None
+    for rows in range(1, VALUES + 1):
+        bands = ceil(log(UNMET) / log1p(-(t**rows)))
+        if best and bands * rows > VALUES:
+            break
+        best = bands, rows
+    return best
+
+
+@lru_cache(maxsize=8)
+def _permutations(n: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(11)
-    return tuple(rng.integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint64).astype(np.uint32) | np.uint32([[1], [0]]))
+    return tuple(rng.integers(0, 2**32, (2, n), dtype=np.uint64).astype(np.uint32) | np.uint32([[1], [0]]))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """MinHash values of a non-empty shingle set."""
-    factor, shift = _permutations()
+def signature(shingles: np.ndarray, n: int) -> np.ndarray:
+    """``n`` MinHash values of a non-empty shingle set."""
+    factor, shift = _permutations(n)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(factor), 2**32 - 1, np.uint32)
     for at in range(0, len(short), 256):
@@ -57,10 +75,10 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _described(batches: Iterator[pa.RecordBatch], n_bands: int, n_rows: int) -> Iterator[pa.RecordBatch]:
     """Size, identity, signature bytes and band keys of each document's shingle set."""
-    salts = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    factors = np.arange(3, 2 * ROWS + 3, 2, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1)
+    salts = np.arange(1, n_bands + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    factors = np.arange(3, 2 * n_rows + 3, 2, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1)
     for batch in batches:
         sizes, same, short, bands = [], [], [], []
         for own in shingle_sets(batch.column("text").to_pylist()):
@@ -68,8 +86,8 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(own):
                 same.append(None), short.append(None), bands.append(None)
                 continue
-            values = signature(own)
-            keys = (values.reshape(BANDS, ROWS) * factors).sum(axis=1) ^ salts
+            values = signature(own, n_bands * n_rows)
+            keys = (values.reshape(n_bands, n_rows) * factors).sum(axis=1) ^ salts
             keys ^= keys >> np.uint64(29)
             keys *= np.uint64(0xBF58476D1CE4E5B9)
             same.append(np.array([own.sum(), np.bitwise_xor.reduce(own * (own | np.uint64(1)))]).tobytes())
@@ -83,14 +101,14 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @lru_cache(maxsize=8)
-def fewest_matches(percent: int, miss: float) -> tuple[int, ...]:
-    """After each batch of signature values, the fewest matches that keep a pair in the race.
+def fewest_matches(percent: int, miss: float, values: int) -> tuple[int, ...]:
+    """After each batch of the signature's ``values``, the fewest matches that keep a pair in the race.
 
     With a uniform prior, m matches of n give the similarity a Beta(m + 1, n - m + 1)
     posterior, whose mass above the threshold is a binomial sum.
     """
     t, needed = percent / 100, []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in [*range(BATCH, values, BATCH), values]:
         mass, m = 0.0, -1
         while mass < miss:
             m += 1
@@ -140,9 +158,8 @@ def _met(members: DataFrame, group: str, sizes: DataFrame) -> DataFrame:
     return dealt.withColumn("task", F.when(F.col("blocks") == 1, F.xxhash64(group)).otherwise(pair))
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], percent: int, miss: float) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], needed: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
     """Spanning links between the members of each bucket that may be similar enough."""
-    needed = fewest_matches(percent, miss)
     for group, offsets in whole_groups(batches, "task"):
         ids = group.column("doc_id").to_numpy()
         rows = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
@@ -216,9 +233,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY, miss: floa
     with the group that any of them is in; rows without doc_id are groups of their own (null
     component_id, kept).
     """
+    n_bands, n_rows = banding(percent)
+    needed = fewest_matches(percent, miss, n_bands * n_rows)
     described = saved(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _described, "doc_id long, n_shingles long, same binary, signature binary, bands array<long>"
+            lambda batches: _described(batches, n_bands, n_rows),
+            "doc_id long, n_shingles long, same binary, signature binary, bands array<long>"
         )
     )
     full = described.filter("n_shingles > 0 and doc_id is not null")
@@ -231,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY, miss: floa
     met = _met(buckets, "bucket", sizes).select("doc_id", "task")
     met = met.join(members.select("doc_id", "signature"), "doc_id")
     maybe = met.repartition("task").sortWithinPartitions("task").select("task", "doc_id", "signature").mapInArrow(
-        lambda batches: _candidates(batches, percent, miss), "a long, b long"
+        lambda batches: _candidates(batches, needed), "a long, b long"
     )
     clusters = saved(components(maybe))
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n"))

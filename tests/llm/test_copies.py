@@ -4,7 +4,7 @@ import re
 
 from ledgerlens.llm.components import components
 from ledgerlens.llm.line_dedup import without_repeated_lines
-from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.near_duplicates import banding, near_duplicate_groups
 from ledgerlens.llm.sharding import balanced_shards
 from tests.llm.rows import ODD_TEXTS, documents, words
 
@@ -51,6 +51,19 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert got == brute_groups(texts)
 
 
+def test_lower_similarities_match_brute_force(spark):
+    texts = near_copies()
+    for percent in (80, 50):
+        got = near_duplicate_groups(documents(spark, texts), percent).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute_groups(texts, percent)
+
+
+def test_pairs_at_any_threshold_share_a_band():
+    for percent in range(1, 101):
+        bands, rows = banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1e-5
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_ids(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     text = " ".join(words(1, 50))
