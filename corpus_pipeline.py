@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.line_dedup import without_repeated_lines
+from ledgerlens.llm.line_dedup import WORD, without_repeated_lines
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import packed
 from ledgerlens.llm.quality import machine_of, quality_score
@@ -30,7 +30,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without later copies of passages; those left without any text go."""
-    kept = without_repeated_lines(docs).filter("_removed = 0 or trim(text) != ''")
+    kept = without_repeated_lines(docs).filter((F.col("_removed") == 0) | F.col("text").rlike(WORD))
     length = F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).alias("n_chars")
     return kept.select(*[length if c == "n_chars" else F.col(c) for c in docs.columns])
 

@@ -20,6 +20,7 @@ from ledgerlens.operators.common import is_small, saved
 
 MIN_WORDS = 50
 BROADCAST_LINES = 1_000_000
+WORD = r"[^\x20\x09-\x0D]+"  # a run of characters other than the six ASCII blanks
 
 DOC = ["_id", "_version"]  # a document's id, and a hash of its text to tell apart rows that share an id
 
@@ -34,11 +35,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """The documents' non-blank lines: place among them, line number, words, two hashes of the line."""
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("number"), line.alias("line")))
-    rows = docs.select(*DOC, F.posexplode(F.filter(numbered, lambda s: F.trim(s["line"]) != "")).alias("place", "at"))
+    rows = docs.select(*DOC, F.posexplode(F.filter(numbered, lambda s: s["line"].rlike(WORD))).alias("place", "at"))
     line = F.col("at.line")
     return rows.select(
         *DOC, "place", F.col("at.number").alias("number"),
-        (F.length(line) - F.length(F.translate(line, " ", "")) + 1).alias("words"),
+        F.regexp_count(line, F.lit(WORD)).alias("words"),
         F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"),
     )
 

@@ -96,6 +96,16 @@ def test_later_copies_of_passages_go(spark):
     assert got[8].strip() == own[7]
 
 
+def test_blanks_do_not_count_as_words(spark):
+    indented = "\n".join(" " * 16 + f"return x{i}" for i in range(3))  # 6 words
+    table = "\n".join("\t".join(words(70 + i, 20)) for i in range(4))  # 80 words
+    aligned = "\n".join("   ".join(words(60 + i, 20)) + "\r\n\t" for i in range(4))  # 80 words, blank lines between
+    texts = [(2 * i + k, f"own{i}x{k}\n{t}") for i, t in enumerate([indented, table, aligned]) for k in range(2)]
+    got = {r.doc_id: r.text.split() for r in without_repeated_lines(documents(spark, texts)).collect()}
+    want = {i: t.split() for i, t in texts}
+    assert got == want | {3: ["own1x1"], 5: ["own2x1"]}
+
+
 def test_passages_of_an_empty_table_and_of_repeated_rows(spark):
     assert without_repeated_lines(documents(spark, [])).count() == 0
     text = "\n".join(" ".join(words(i, 30)) for i in range(3))
