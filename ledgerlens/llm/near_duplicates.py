@@ -91,7 +91,7 @@ def _described(batches: Iterator[pa.RecordBatch], n_bands: int, n_rows: int) ->
             keys ^= keys >> np.uint64(29)
             keys *= np.uint64(0xBF58476D1CE4E5B9)
             same.append(np.array([own.sum(), np.bitwise_xor.reduce(own * (own | np.uint64(1)))]).tobytes())
-            short.append((values >> np.uint32(24)).astype(np.uint8).tobytes())
+            short.append(values.astype(np.uint8).tobytes())  # the low bytes: minima of long texts all begin with zeros
             bands.append(keys.view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),

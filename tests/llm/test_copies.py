@@ -2,9 +2,12 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from ledgerlens.llm.components import components
 from ledgerlens.llm.line_dedup import without_repeated_lines
-from ledgerlens.llm.near_duplicates import banding, near_duplicate_groups
+from ledgerlens.llm.near_duplicates import _described, banding, fewest_matches, near_duplicate_groups
 from ledgerlens.llm.sharding import balanced_shards
 from tests.llm.rows import ODD_TEXTS, documents, words
 
@@ -58,6 +61,14 @@ def test_lower_similarities_match_brute_force(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute_groups(texts, percent)
 
 
+def test_signatures_of_long_unrelated_texts_differ():
+    texts = [" ".join(words(i, 3000, 10**6)) for i in range(2)]
+    bands, rows = banding(85)
+    described = next(_described(iter([pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": texts})]), bands, rows))
+    one, other = (np.frombuffer(s, np.uint8) for s in described.column("signature").to_pylist())
+    assert (one == other).sum() < fewest_matches(85, 1e-6, bands * rows)[0]
+
+
 def test_pairs_at_any_threshold_share_a_band():
     for percent in range(1, 101):
         bands, rows = banding(percent)
