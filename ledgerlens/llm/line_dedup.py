@@ -9,11 +9,9 @@ doubling can stop there. The earliest copy of a run stays and later copies go.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.common import is_small, saved
@@ -71,30 +69,30 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
     occurs once.
     """
     by_place = Window.partitionBy(*DOC).orderBy("place")
-    upto = lines.withColumn("upto", F.sum("words").over(by_place)).withColumn(
-        "chain", F.col("place") - F.row_number().over(by_place)
+    upto = lines.select(
+        *DOC, "place", "words", F.sum("words").over(by_place).alias("upto"),
+        (F.col("place") - F.row_number().over(by_place)).alias("chain"),  # the same for lines without a gap
     )
-    item = F.struct("place", "chain", "upto", "words")
-    near = upto.select(
-        "*",
-        F.collect_list(item).over(by_place.rowsBetween(0, min_words - 1)).alias("ahead"),
-        F.collect_list(item).over(by_place.rowsBetween(1 - min_words, 0)).alias("behind"),
+    # A run may end at the first line up to which enough words lie, and start at the last one that
+    # leaves enough. Both are neighbours once starts and ends are sorted by words together.
+    starts = upto.select(*DOC, "chain", "place", (F.col("upto") - F.col("words") + min_words).alias("at"), F.lit(0).alias("end"))
+    marks = starts.union(upto.select(*DOC, "chain", "place", F.col("upto"), F.lit(1)))
+    chain = Window.partitionBy(*DOC, "chain")
+    is_end = F.col("end") == 1
+    marks = marks.select(
+        *DOC, "place", "end",
+        F.min(F.when(is_end, F.col("place"))).over(chain.orderBy(F.desc("at"), F.desc("end"))).alias("last"),
+        F.max(F.when(~is_end, F.col("place"))).over(chain.orderBy("at", "end")).alias("first"),
     )
-    ends = F.filter("ahead", lambda x: (x["chain"] == F.col("chain")) & (
-        x["upto"] - F.col("upto") + F.col("words") >= min_words))
-    starts = F.filter("behind", lambda x: (x["chain"] == F.col("chain")) & (
-        F.col("upto") - x["upto"] + x["words"] >= min_words))
-    forward = near.select(*DOC, "place", (F.array_min(ends["place"]) - F.col("place") + 1).alias("length"))
-    backward = near.select(
-        *DOC, F.array_max(starts["place"]).alias("start"), F.col("place").alias("end")
-    ).select(*DOC, F.col("start").alias("place"), (F.col("end") - F.col("start") + 1).alias("length"))
-    return forward.union(backward).filter("length is not null").distinct()
+    first = F.when(is_end, F.col("first")).otherwise(F.col("place"))
+    last = F.when(is_end, F.col("place")).otherwise(F.col("last"))
+    return marks.select(*DOC, first.alias("place"), (last - first + 1).alias("length")).filter("length is not null").distinct()
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Line numbers (from 0) that belong to a later copy of a repeated run, one row each.
 
-    Returns the document's key columns and ``number``.
+    Returns the document's key columns, ``place`` (counted without blank lines) and ``number``.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -127,46 +125,57 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     copy = F.struct(*DOC, "place")
     interval = ["length", "rank", "tail_rank"]
     earliest = runs.groupBy(*interval).agg(F.min(copy).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    later = runs.join(earliest, interval).filter(copy > F.col("earliest"))
+    # In a text that repeats itself, lines that overlap the first copy belong to it.
+    after = F.struct(*[F.col(f"earliest.{c}") for c in DOC], (F.col("earliest.place") + F.col("length")).alias("place"))
+    later = runs.join(earliest, interval).filter(copy >= after)
     later = later.groupBy(*DOC, "place").agg(F.max("length").alias("length"))
     before = Window.partitionBy(*DOC).orderBy("place").rangeBetween(1 - min_words, 0)
     return (
         first.join(later, [*DOC, "place"], "left")
         .withColumn("reach", F.max(F.col("place") + F.col("length")).over(before))
         .filter("reach > place")
-        .select(*DOC, "number")
+        .select(*DOC, "place", "number")
     )
 
 
-def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """The text without the given line numbers; null where there are none."""
-    for texts, gone in batches:
-        yield pd.Series([
-            None if t is None or g is None
-            else "\n".join(line for i, line in enumerate(t.split("\n")) if i not in drop)
-            for t, g in zip(texts, gone)
-            for drop in [set() if g is None else set(g)]
-        ], dtype=object)
+def _without(text: Column, gone: Column) -> Column:
+    """The text without its non-blank lines in the ranges (first, last) of ``gone``, which are in order."""
+
+    def cut(lines: Column) -> Column:
+        def piece(g: Column, i: Column) -> Column:
+            before = F.when(i == 0, 0).otherwise(gone[i - 1]["last"] + 1)
+            blank = F.filter(F.slice(lines, g["first"] + 1, g["last"] - g["first"] + 1), lambda line: ~line.rlike(WORD))
+            return F.concat(F.slice(lines, before + 1, g["first"] - before), blank)
+
+        end = F.element_at(gone, -1)["last"] + 1
+        return F.concat(F.flatten(F.transform(gone, piece)), F.slice(lines, end + 1, F.size(lines) - end))
+
+    return F.array_join(F.transform(F.array(F.split(text, "\n")), cut)[0], "\n")  # splits the text once
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` (doc_id, text, any other columns) with later copies of repeated passages removed.
 
     A passage is a run of whole lines with at least ``min_words`` words in all. Its first copy,
-    by doc_id and place, stays. Adds ``_removed``, the number of lines removed; a document may
-    become empty. Null and empty texts and texts without a repeated passage stay as they are.
+    by doc_id and place, stays; in a text that repeats itself, only copies that begin after the
+    first one ends go. Adds ``_removed``, the number of lines removed, in place of any column of
+    that name; a document may become empty. Null and empty texts and texts without a repeated passage stay as they are.
     Rows with the same doc_id and text count as one document and keep the same lines; a null
     doc_id comes first.
     """
-    own = _keyed(docs.select("doc_id", "text"))
-    lines = saved(repeated_lines(own, min_words))
-    gone = lines.groupBy(*DOC).agg(F.collect_set("number").alias("_gone"))
+    lines = saved(repeated_lines(_keyed(docs.select("doc_id", "text")), min_words))
+    together = Window.partitionBy(*DOC).orderBy("place")
+    ranges = lines.withColumn("island", F.col("place") - F.row_number().over(together)).groupBy(*DOC, "island").agg(
+        F.struct(F.min("number").alias("first"), F.max("number").alias("last")).alias("range"), F.count(F.lit(1)).alias("n")
+    )
+    gone = ranges.groupBy(*DOC).agg(F.sort_array(F.collect_list("range")).alias("gone"), F.sum("n").alias("n"))
     gone = F.broadcast(gone) if is_small(lines, BROADCAST_LINES) else gone
-    joined = _keyed(docs).join(gone, DOC, "left")
-    changed = F.pandas_udf(_without, "string")(F.when(F.col("_gone").isNotNull(), F.col("text")), F.col("_gone"))
-    return joined.withColumn("_left", changed).select(
-        *[F.coalesce("_left", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("_removed"),
+    # The columns travel as one, so that none can clash with those of the join.
+    joined = _keyed(docs.select("doc_id", "text", F.struct("*").alias("own"))).join(gone, DOC, "left")
+    left = F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone")))
+    return joined.select(
+        *[left.alias("text") if c == "text" else F.col(f"own.`{c}`") for c in docs.columns if c != "_removed"],
+        F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("_removed"),
     )
 
 

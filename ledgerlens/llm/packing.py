@@ -97,7 +97,8 @@ class WordTokenizer:
 
     def _add(self, new: set[str]) -> None:
         """Encode new words; letters and one mark after them are encoded apart."""
-        split = [w for w in new if w[-1:] in self.ends and w[:-1].isalpha()]
+        # A letter may turn into a letter and a mark in lower case, so that form decides.
+        split = [w for w in new if w[-1:] in self.ends and (w[:-1].lower() if self.lowers else w[:-1]).isalpha()]
         new.difference_update(split)
         new.update({w[:-1] for w in split} - self.known.keys())
         words = list(new)

@@ -30,22 +30,15 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _PRIME)
 _INVERSE = pow(int(_PRIME), -1, 1 << 64)
 
 
-class _Powers:
-    """Powers of an odd number and of its inverse modulo 2**64, grown as longer texts come."""
+SLAB = 1 << 19  # bytes of text hashed together
 
-    def __init__(self) -> None:
-        self.up = np.ones(1, np.uint64)
-        self.down = np.ones(1, np.uint64)
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > len(self.up):
-            size = max(n, 2 * len(self.up), 1 << 16)
-            self.up = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, _PRIME)])
-            self.down = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, np.uint64(_INVERSE))])
-        return self.up, self.down
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number and of its inverse modulo 2**64."""
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n - 1, np.uint64(x))]) for x in (_PRIME, _INVERSE))
 
 
-_POWERS = _Powers()
+_SLAB_POWERS = _powers(SLAB + 2)  # a longer text gets its own, for as long as it is hashed
 
 
 def normalised(text: str | None) -> bytes:
@@ -53,7 +46,7 @@ def normalised(text: str | None) -> bytes:
     return b" ".join(text.encode("utf-8", "surrogatepass").lower().split()) if text else b""
 
 
-def slabs(texts: Iterable[str | None], size: int = 1 << 21) -> Iterator[list[bytes]]:
+def slabs(texts: Iterable[str | None], size: int = SLAB) -> Iterator[list[bytes]]:
     """Normalised texts in lists of about ``size`` bytes; a longer text is a list of its own."""
     held, total = [], 0
     for text in texts:
@@ -73,7 +66,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     counts = np.fromiter((t.count(b" ") + 1 if t else 0 for t in texts), np.int64, len(texts))
     if not counts.sum():
         return np.zeros(0, np.uint64), counts
-    up, down = _POWERS.upto(len(raw) + 1)
+    up, down = _SLAB_POWERS if len(raw) < len(_SLAB_POWERS[0]) else _powers(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[raw] * up[: len(raw)], out=sums[1:])
     blank = np.flatnonzero(raw == 32)

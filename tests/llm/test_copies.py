@@ -107,6 +107,56 @@ def test_later_copies_of_passages_go(spark):
     assert got[8].strip() == own[7]
 
 
+def brute_passages(texts, least=50):
+    """The texts without later copies, from comparing all shortest runs of lines with enough words."""
+    lines = {i: [x for x in (t or "").split("\n") if x.split()] for i, t in texts}
+    runs = {}
+    for doc, own in sorted(lines.items()):
+        sizes = [len(x.split()) for x in own]
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                total = sum(sizes[a:b])
+                if total >= least and (total - sizes[a] < least or total - sizes[b - 1] < least):
+                    runs.setdefault(tuple(own[a:b]), set()).add((doc, a))
+    gone = set()
+    for run, places in runs.items():
+        doc, first = min(places)
+        gone |= {
+            (d, a + k) for d, a in places if d != doc or a >= first + len(run) for k in range(len(run))
+        }
+    return {doc: [x for k, x in enumerate(own) if (doc, k) not in gone] for doc, own in lines.items()}
+
+
+def test_passages_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    lines = [" ".join(words(i, int(n))) for i, n in enumerate(rng.integers(1, 40, 30))]
+    texts = []
+    for doc in range(150):
+        own = [lines[k] for k in rng.integers(0, rng.choice([2, 4, 30]), rng.integers(0, 12))]
+        own += [f"own{doc} {k}" for k in range(2)]
+        start = int(rng.integers(0, 20))
+        texts.append((doc, "\n".join(own + lines[start : start + int(rng.integers(1, 6))] + [""] * int(rng.integers(0, 2)))))
+    texts += [(200, "\n".join([lines[3]] * 500)), (201, "\n\n".join(lines * 20))]
+    got = {r.doc_id: [x for x in r.text.split("\n") if x] for r in without_repeated_lines(documents(spark, texts)).collect()}
+    assert got == brute_passages(texts)
+
+
+def test_first_copy_in_a_text_that_repeats_itself_stays(spark):
+    line = " ".join(words(1, 20))
+    (row,) = without_repeated_lines(documents(spark, [(1, "\n".join([line] * 10))])).collect()
+    assert row.text == "\n".join([line] * 3) and row._removed == 7
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["_id", "_gone", "gone", "own", "n", "place", "a.b"]
+    text = "\n".join(" ".join(words(i, 30)) for i in range(3))
+    docs = documents(spark, [(1, text), (2, text + "\nmore")]).selectExpr("*", *[f"{i} AS `{c}`" for i, c in enumerate(names)])
+    rows = without_repeated_lines(docs)
+    assert rows.columns == [*docs.columns, "_removed"]
+    assert [[r[c] for c in names] for r in rows.collect()] == [list(range(len(names)))] * 2
+    assert {r.text for r in rows.collect()} == {text, "more"}
+
+
 def test_blanks_do_not_count_as_words(spark):
     indented = "\n".join(" " * 16 + f"return x{i}" for i in range(3))  # 6 words
     table = "\n".join("\t".join(words(70 + i, 20)) for i in range(4))  # 80 words

@@ -60,6 +60,13 @@ def test_packed_pieces_hold_every_token_once(spark, texts):
         assert own.length.sum() <= 256
 
 
+def test_letters_that_turn_into_marks_keep_their_ids(spark):
+    content = tokenizer_file("word_bpe_49k.json")
+    text = "TAT\u0130. \u03a3 \u0130! na\u00efve, \u0130stanbul."
+    (piece,) = packed(documents(spark, [(1, text)]), content).collect()
+    assert np.frombuffer(piece.ids, np.uint32).tolist() == library(content).encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_sequences_are_full_and_balanced_in_cost():
     lengths = np.random.default_rng(3).integers(1, 5000, 400)
     pieces = balanced_sequences(lengths, 2048)
