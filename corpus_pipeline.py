@@ -24,8 +24,7 @@ NEAR_DUPLICATE = 80  # percent of shared shingles from which one of two document
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    score = quality_score(F.col("text"), machine_of(spark, root))
-    return docs.withColumn("_score", score).filter("_score >= 0.5").select(*docs.columns)
+    return docs.filter(quality_score(F.col("text"), machine_of(spark, root)) >= 0.5)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
