@@ -161,24 +161,34 @@ def merge_new_keys(
     return assign_ids(firsts, [order_col], base_id), bad
 
 
-def stock_listing_merge(submissions: DataFrame, stocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(inserted listings, invalid submissions) for submitted listings whose ticker is new."""
+def stock_listing_merge(
+    submissions: DataFrame, stocks: DataFrame, base_id: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(inserted listings, invalid submissions) for submitted listings whose ticker is new.
+
+    New ids lie above ``base_id``, by default the highest stored one.
+    """
     invalid = (
         F.col("ticker").isNull()
         | F.col("company_name").isNull()
         | _too_long("ticker", 10)
         | _too_long("company_name", 150)
     )
-    new, bad = merge_new_keys(submissions, stocks, "ticker", "submission_id", invalid, max_id(stocks))
+    new, bad = merge_new_keys(submissions, stocks, "ticker", "submission_id", invalid, max_id(stocks) if base_id is None else base_id)
     return new.select("id", "ticker", "company_name", "submission_id"), bad
 
 
-def user_signup_merge(signups: DataFrame, users: DataFrame, load_time) -> tuple[DataFrame, DataFrame]:
-    """(new accounts, invalid signups) for signups whose email is not taken yet."""
+def user_signup_merge(
+    signups: DataFrame, users: DataFrame, load_time, base_id: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(new accounts, invalid signups) for signups whose email is not taken yet.
+
+    New ids lie above ``base_id``, by default the highest stored one.
+    """
     invalid = (
         F.col("name").isNull() | F.col("email").isNull() | _too_long("name", 100) | _too_long("email", 100)
     )
-    new, bad = merge_new_keys(signups, users, "email", "signup_id", invalid, max_id(users))
+    new, bad = merge_new_keys(signups, users, "email", "signup_id", invalid, max_id(users) if base_id is None else base_id)
     return new.select("id", "name", "email", ts_literal(load_time).alias("created_at"), "signup_id"), bad
 
 

@@ -77,3 +77,13 @@ def remove_own(spark: SparkSession, path: str) -> None:
 def touch(spark: SparkSession, path: str) -> None:
     fs, jpath = fs_path(spark, path)
     fs.create(jpath, True).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file."""
+    fs, jpath = fs_path(spark, path)
+    stream = fs.create(jpath, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()

@@ -9,15 +9,15 @@ without loss, and the job fails before any row is returned otherwise.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StructType
 
 from ledgerlens import schemas
-from ledgerlens.session import path_exists, remove_own, rename, touch
-
-COMMIT_MARKER = "_LEDGER_COMMITTED"
+from ledgerlens.session import path_exists, remove_own, rename, touch, write_text
+from ledgerlens.sources.versions import COMMIT_MARKER, current_version, without_deleted
 
 
 class SchemaMismatch(ValueError):
@@ -98,8 +98,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
-    return read_parquet(spark, table_path(root, name), schema or schemas.TABLES[name])
+    """Read table ``name`` under ``root`` with its declared schema.
+
+    Where versions of the ledger are published under ``root``, this is the newest one's table.
+    """
+    schema = schema or schemas.TABLES[name]
+    version = current_version(spark, root) if name in schemas.LEDGER_TABLES else None
+    if version is None:
+        return read_parquet(spark, table_path(root, name), schema)
+    parts = [read_parquet(spark, path, schema) for path in version.parts[name]]
+    return without_deleted(spark, version, name, reduce(DataFrame.unionByName, parts))
 
 
 def read_jdbc_table(
@@ -147,12 +155,14 @@ def write_tables_atomically(
     tables: dict[str, DataFrame],
     target: str,
     partition_by: dict[str, str] | None = None,
+    texts: dict[str, str] | None = None,
 ) -> str:
     """Write several tables under a new folder ``target``, all of them or none.
 
     Every table is written into a staging folder next to ``target``; one rename then
     publishes them together, so readers see either no folder or a complete one. A
-    failed write removes only the staging folder this call created.
+    failed write removes only the staging folder this call created. ``texts`` are small
+    text files to publish with the tables, by file name.
     """
     target = target.rstrip("/")
     if path_exists(spark, target):
@@ -164,6 +174,8 @@ def write_tables_atomically(
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(partition_by[name])
             writer.parquet(table_path(staging, name))
+        for name, text in (texts or {}).items():
+            write_text(spark, f"{staging}/{name}", text)
         touch(spark, f"{staging}/{COMMIT_MARKER}")
         rename(spark, staging, target)
     except BaseException:
