@@ -1,4 +1,4 @@
-"""Building blocks shared by the operators: checked broadcasts, limits, global positions."""
+"""Building blocks shared by the operators: checked broadcasts, limits, global positions and running sums."""
 
 from __future__ import annotations
 
@@ -116,3 +116,29 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
         .withColumn(name, F.col("_offset") + F.col("_local") + 1)
         .drop("_pid", "_local", "_offset")
     )
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over each row's group (``keys``) up to and including the row, in ``order``.
+
+    The rows are range-partitioned by group and order, so a group of any size is spread over as
+    many tasks as it fills. Each task sums its own rows, and a group that goes on in the next
+    partition takes its total along: at most one group per partition does, which bounds what is
+    broadcast by the number of partitions. ``order`` must be total but for rows that are copies.
+    """
+    from ledgerlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [*map(F.col, keys), *order]
+    rows = df.repartitionByRange(parts, *by).sortWithinPartitions(*by).checkpoint(eager=True)
+    rows = rows.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_line"))
+    within = Window.partitionBy("_part", *keys).orderBy("_line").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("_part", *keys).agg(F.sum(value).alias("_total"))
+    carried = carried.withColumn("_carried", F.sum("_total").over(earlier)).filter("_carried is not null")
+    carried = carried.select("_part", F.struct(*keys).alias("_group"), "_carried")
+    goes_on = F.struct(*keys).eqNullSafe(F.col("_group"))
+    summed = rows.withColumn(name, F.sum(value).over(within)).join(F.broadcast(carried), "_part", "left")
+    total = F.col(name) + F.when(goes_on, F.col("_carried")).otherwise(0)
+    return summed.withColumn(name, total).drop("_part", "_line", "_group", "_carried")

@@ -243,3 +243,22 @@ def cohort_activity(trades: DataFrame, users: DataFrame) -> DataFrame:
             "traded_volume",
         )
     )
+
+
+def daily_price_bars(trades: DataFrame) -> DataFrame:
+    """Open, high, low and close price of every listing and day, with shares and money traded.
+
+    Counts trades with a time and a quantity and price above zero. The first and last price are
+    taken by time, then id, as mergeable aggregates, so a hot listing is summed up before any
+    shuffle and the bars do not depend on the order of the stored rows.
+    """
+    valid = trades.where(F.col("executed_at").isNotNull() & (F.col("quantity") > 0) & (F.col("price") > 0))
+    when = F.struct("executed_at", "id")
+    return valid.groupBy("stock_id", F.to_date("executed_at").alias("trade_date")).agg(
+        F.min_by("price", when).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", when).alias("close_price"),
+        F.sum("quantity").alias("shares"),
+        F.sum(trade_value()).cast(DecimalType(31, 2)).alias("traded_value"),
+    )

@@ -28,7 +28,7 @@ def _head(table: str, rule: str, column) -> list:
     return [F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), col.alias("column_name"), F.col("id").alias("row_id")]
 
 
-def _row_rules(table: str, df: DataFrame) -> list[tuple[str, str, Column, Column | None]]:
+def row_rules(table: str, df: DataFrame) -> list[tuple[str, str, Column, Column | None]]:
     """(rule, column, violated, extra) for every rule that a single row can break on its own."""
     rules = []
     for c in df.columns:
@@ -51,7 +51,7 @@ def _row_violations(tables: dict[str, DataFrame], rules: set[str], extra: str |
     one array element, and only rows breaking at least one rule are exploded."""
     parts = []
     for table, df in tables.items():
-        chosen = [r for r in _row_rules(table, df) if r[0] in rules]
+        chosen = [r for r in row_rules(table, df) if r[0] in rules]
         if not chosen:
             continue
         hit_type = "struct<rule:string,column_name:string,extra:string>"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import approx, cash, market, portfolio
+from ledgerlens.operators import accounts, approx, cash, market, portfolio
 from ledgerlens.sources.tables import read_table
 
 DEFAULT_USER_ID = 1
@@ -149,3 +149,25 @@ def heavy_traders_approx_job(spark: SparkSession, root: str) -> DataFrame:
 def cohort_activity_job(spark: SparkSession, root: str) -> DataFrame:
     """Active accounts, trade rows and traded value per signup month and trade month."""
     return market.cohort_activity(_t(spark, root, "trades"), _t(spark, root, "users"))
+
+
+def account_statement_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every booked entry of every account with the balance after it."""
+    return accounts.account_statement(*[_t(spark, root, n) for n in ("users", "fiat_transactions", "trades")])
+
+
+def realised_gains_job(spark: SparkSession, root: str) -> DataFrame:
+    """Realised gain and open shares of every account and listing, first in, first out."""
+    return accounts.realised_gains(_t(spark, root, "trades"))
+
+
+def account_value_job(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Cash plus positions of every account at the cutoff, at the last traded prices."""
+    return accounts.account_value(
+        *[_t(spark, root, n) for n in ("users", "stocks", "trades", "fiat_transactions")], cutoff
+    )
+
+
+def daily_price_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open, high, low and close prices of every listing, with shares and value traded."""
+    return market.daily_price_bars(_t(spark, root, "trades"))

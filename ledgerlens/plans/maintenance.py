@@ -16,7 +16,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from ledgerlens import schemas
 from ledgerlens.operators import maintenance as mt
 from ledgerlens.operators import quality
-from ledgerlens.operators.common import saved
+from ledgerlens.operators.cleaning import BROKEN, judged_ledger
+from ledgerlens.operators.common import bounded_broadcast, saved
 from ledgerlens.session import list_dir, new_work_dir, path_exists
 from ledgerlens.sources.tables import (
     conform,
@@ -116,6 +117,26 @@ def validated_load_job(spark: SparkSession, root: str, target: str | None = None
         return refused.report
 
 
+def clean_ledger(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write the allowed rows of the four ledger tables to ``target``; the kept trades.
+
+    Beside each table lies ``quarantine_<table>`` with every other stored row and ``broken_rules``,
+    the rules it breaks. All eight tables appear together, and the source stays as it is.
+    """
+    written = {}
+    for name, rows in judged_ledger(tables).items():
+        allowed = F.size(BROKEN) == 0
+        written[name] = rows.where(allowed).select(*schemas.LEDGER_TABLES[name].fieldNames())
+        written[f"quarantine_{name}"] = rows.where(~allowed)
+    write_tables_atomically(spark, written, target)
+    return read_table(spark, target, "trades")
+
+
+def clean_ledger_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Split the stored ledger into valid rows and a quarantine under ``target``, by default a fresh folder."""
+    return clean_ledger(spark, read_ledger(spark, root), target or new_work_dir(spark, "clean-ledger"))
+
+
 # ---------------------------------------------------------------- intake
 
 
@@ -156,24 +177,41 @@ def committed_loads(spark: SparkSession, load_root: str) -> list[str]:
     ]
 
 
+BATCH_OF_LOAD = ["load_id", "batch_id"]
+
+
+def _in_force(spark: SparkSession, load_root: str, name: str) -> DataFrame | None:
+    """A table of all committed loads, without the batches that a later load has replaced or withdrawn."""
+    loads = committed_loads(spark, load_root)
+    if not loads:
+        return None
+    replaced = spark.read.parquet(*[table_path(p, "replaced_batches") for p in loads])
+    rows = spark.read.parquet(*[table_path(p, name) for p in loads])
+    return rows.join(bounded_broadcast(replaced), BATCH_OF_LOAD, "left_anti")
+
+
 def loaded_trades(spark: SparkSession, load_root: str) -> DataFrame | None:
     """Trades appended by earlier intake loads (with their batch_id and line_no), or None."""
-    paths = [table_path(p, "trades") for p in committed_loads(spark, load_root)]
-    if not paths:
-        return None
-    return conform(spark.read.parquet(*paths), INTAKE_TRADES, "loaded trades")
+    rows = _in_force(spark, load_root, "trades")
+    return None if rows is None else conform(rows, INTAKE_TRADES, "loaded trades")
 
 
 def appended_batches(spark: SparkSession, load_root: str) -> DataFrame | None:
-    """Batch ids an earlier load appended; later copies of them are skipped.
+    """The batches that earlier loads appended (load_id, batch_id), or None.
 
     Rejected batches are not among them, so a corrected batch loads. Each load lists its
     batch ids in a small table, so this never rereads appended trades.
     """
-    loads = committed_loads(spark, load_root)
-    if not loads:
-        return None
-    return spark.read.parquet(*[table_path(p, "accepted_batches") for p in loads]).select("batch_id")
+    return _in_force(spark, load_root, "accepted_batches")
+
+
+def _changed_batches(accepted: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Ids of accepted batches that hold a line which is not loaded, or not with these values."""
+    values = ["batch_id", "line_no", "user_id", "stock_id", "transaction_type", "quantity", "price"]
+    sent = accepted.withColumn("price", F.round("price", 2).cast(schemas.TRADES["price"].dataType))
+    stored = loaded.select(*values, F.col("executed_at").alias("_stored_at"))
+    known = sent.join(stored, values).where("executed_at is null or executed_at = _stored_at")
+    return sent.join(known.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti").select("batch_id").distinct()
 
 
 def high_water_mark(spark: SparkSession, root: str, load_root: str) -> int:
@@ -203,6 +241,7 @@ def trade_intake_load(
     load_root: str,
     load_time,
     load_id: str | None = None,
+    revise: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Validate intake batches, then append the accepted ones to the trade ledger in one commit.
 
@@ -210,21 +249,32 @@ def trade_intake_load(
     holds whole batches. Batches an earlier load appended are skipped, so a re-sent batch is
     never appended twice, while a corrected batch is judged anew; a load whose id is already
     committed is returned as it was, so re-running after a failure never appends twice.
+
+    With ``revise``, ``intake`` holds all lines known of its batches, and batches appended before
+    are judged again: one that has grown or changed is appended anew in place of its old rows,
+    and one that is faulty by now is withdrawn. Both happen in the same commit.
     """
     load_id = load_id or uuid.uuid4().hex[:16]
     target = f"{load_root.rstrip('/')}/{LOADS}/{load_id}"
     if not is_committed(spark, target):
         users, stocks = read_table(spark, root, "users"), read_table(spark, root, "stocks")
-        accepted, rejected = mt.split_intake(intake, users, stocks, appended_batches(spark, load_root))
+        appended = appended_batches(spark, load_root)
+        accepted, rejected = mt.split_intake(intake, users, stocks, None if revise else appended)
+        replaced = spark.createDataFrame([], "load_id string, batch_id long")
+        if revise and appended is not None:
+            own = loaded_trades(spark, load_root).join(intake.select("batch_id").distinct(), "batch_id", "left_semi")
+            changed = saved(_changed_batches(accepted, own))
+            accepted = accepted.join(changed, "batch_id", "left_semi")
+            replaced = appended.join(changed.union(rejected), "batch_id", "left_semi").select(*BATCH_OF_LOAD)
         base = high_water_mark(spark, root, load_root)
         new = mt.prepare_trades(accepted, load_time, base)
         mark = new.agg(F.greatest(F.coalesce(F.max("id"), F.lit(base)), F.lit(base)).alias("max_id"))
-        batches = new.select("batch_id").distinct()
-        write_tables_atomically(
-            spark,
-            {"trades": new, "accepted_batches": batches, "rejected_batches": rejected, "high_water": mark},
-            target,
-        )
+        new = new.withColumn("load_id", F.lit(load_id))
+        written = {
+            "trades": new, "accepted_batches": new.select(*BATCH_OF_LOAD).distinct(), "rejected_batches": rejected,
+            "replaced_batches": replaced, "high_water": mark,
+        }
+        write_tables_atomically(spark, written, target)
     return (
         read_parquet(spark, table_path(target, "trades"), INTAKE_TRADES),
         spark.read.parquet(table_path(target, "rejected_batches")),
