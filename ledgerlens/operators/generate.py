@@ -2,7 +2,7 @@
 
 Every value is derived from (seed, column, row number) with ``xxhash64``, so the same
 parameters give the same rows however the work is split, and no row passes through
-the driver. Ids continue above the stored maximum.
+the driver. Ids continue above the stored maximum, or above ``base_id`` where one is given.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def _cents(seed: int, tag: str, lo: str, hi: str, scale_type: DecimalType, *cols
     return (_uniform(seed, tag, lo_c, hi_c, *cols).cast("decimal(20,0)") / 100).cast(scale_type)
 
 
-def gen_stocks(spark: SparkSession, stocks: DataFrame, n: int = 15, seed: int = 1) -> DataFrame:
+def gen_stocks(spark: SparkSession, stocks: DataFrame, n: int = 15, seed: int = 1, base_id: int | None = None) -> DataFrame:
     """``n`` invented listings; candidates whose ticker is already listed are skipped.
 
     Tickers are the base-26 letters of (offset + i) at a fixed length, so they are unique
@@ -66,7 +66,7 @@ def gen_stocks(spark: SparkSession, stocks: DataFrame, n: int = 15, seed: int =
     if length > 10:
         raise ValueError("too many listings for 10-letter tickers")
     space = 26**length
-    base = max_id(stocks)
+    base = max_id(stocks) if base_id is None else base_id
     i = F.col("id")
     offset = F.pmod(_h(seed, "ticker-offset"), F.lit(space - n))
     digits = F.conv((offset + i).cast("string"), 10, 26)
@@ -82,11 +82,14 @@ def gen_stocks(spark: SparkSession, stocks: DataFrame, n: int = 15, seed: int =
     return cands.join(taken, "ticker", "left_anti").select("id", "ticker", "company_name")
 
 
-def gen_users(spark: SparkSession, users: DataFrame, count: int = 1000, seed: int = 1, now="2025-01-01 00:00:00") -> DataFrame:
+def gen_users(
+    spark: SparkSession, users: DataFrame, count: int = 1000, seed: int = 1, now="2025-01-01 00:00:00",
+    base_id: int | None = None,
+) -> DataFrame:
     """``count`` invented accounts; an email already stored is skipped. Emails carry the new id."""
     if count < 0:
         raise ValueError("count must be >= 0")
-    base = max_id(users)
+    base = max_id(users) if base_id is None else base_id
     i = F.col("id")
     first = F.concat(_pick(NAME_PARTS, seed, "first", i), _pick(NAME_ENDS, seed, "first-end", i))
     last = F.concat(_pick(NAME_PARTS, seed, "last", i), _pick(NAME_ENDS, seed, "last-end", i))
@@ -103,9 +106,11 @@ def gen_users(spark: SparkSession, users: DataFrame, count: int = 1000, seed: in
     return cands.join(taken, "email", "left_anti").select("id", "name", "email", "created_at")
 
 
-def gen_cash(users: DataFrame, fiat: DataFrame, seed: int = 1, now="2025-01-01 00:00:00") -> DataFrame:
+def gen_cash(
+    users: DataFrame, fiat: DataFrame, seed: int = 1, now="2025-01-01 00:00:00", base_id: int | None = None
+) -> DataFrame:
     """Per account: one deposit of 100,000-1,000,000 dated 1-2 years ago and 1-5 withdrawals of 100-5,000 in the last year."""
-    base = max_id(fiat)
+    base = max_id(fiat) if base_id is None else base_id
     u = F.col("user_id")
     accounts = users.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id")).distinct()
     rows = accounts.select(
@@ -136,6 +141,7 @@ def gen_trades(
     count: int = 1_000_000,
     seed: int = 1,
     now="2025-01-01 00:00:00",
+    base_id: int | None = None,
 ) -> DataFrame:
     """``count`` random trades between existing accounts and listings (ids may have gaps).
 
@@ -154,7 +160,7 @@ def gen_trades(
     n_users, n_stocks = accounts.count(), listings.count()
     if n_users == 0 or n_stocks == 0:
         raise ValueError("trades need at least one account and one listing")
-    base = max_id(trades)
+    base = max_id(trades) if base_id is None else base_id
     i = F.col("id")
     drawn = spark.range(count).select(
         (F.lit(base) + i + 1).alias("id"),

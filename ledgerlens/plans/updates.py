@@ -1,4 +1,4 @@
-"""Applying everything that waits to change a ledger, and publishing the result as the current one."""
+"""Changes to a whole ledger, waiting requests or generated rows, published as its current version."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlens import schemas
+from ledgerlens.operators import generate
 from ledgerlens.operators import maintenance as mt
 from ledgerlens.operators.common import bounded_broadcast, saved
+from ledgerlens.plans.generation import DEFAULT_NOW, DEFAULT_SEED
 from ledgerlens.plans.maintenance import DEFAULT_LOAD_TIME
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_ledger, read_table, table_path, write_tables_atomically
@@ -54,10 +56,7 @@ def ledger_update(
     added, deleted and after for each ledger table. A second update that runs at the same time
     fails without changing anything, as both would publish the same version.
     """
-    before = current_version(spark, ledger)
-    root = tables if before is None else ledger
-    before = before or first_version(spark, tables)
-    stored = {n: read_table(spark, root, n) for n in schemas.LEDGER_TABLES}
+    before, stored = _latest(spark, tables, ledger)
     done = spark.read.parquet(*before.requests) if before.requests else None
 
     listings, bad_listings = mt.stock_listing_merge(
@@ -76,37 +75,87 @@ def ledger_update(
 
     carried_out = [("stocks", "listing", "submission_id"), ("users", "signup", "signup_id"), ("trades", "batch", "batch_id")]
     carried_out = [new[n].select(F.lit(kind).alias("kind"), F.col(key).alias("request_id")) for n, kind, key in carried_out]
-    added, deleted, highest = {}, {}, dict(before.highest)
-    leaving = bounded_broadcast(closed)
-    for name, rows in stored.items():
-        found = new[name].agg(F.count(F.lit(1)), F.max("id")).first() if name in new else (0, None)
-        added[name], highest[name] = found[0], max(found[1] or 0, highest[name])
-        if name in ACCOUNT_COLUMNS:
-            owners = rows.select(F.col(ACCOUNT_COLUMNS[name]).alias("id"))
-            if name == "trades":
-                owners = owners.union(new[name].select("user_id"))
-            deleted[name] = owners.join(leaving, "id", "left_semi").count()
-    after = {n: before.rows[n] + added[n] - deleted.get(n, 0) for n in stored}
+    deleted, leaving = {}, bounded_broadcast(closed)
+    for name, column in ACCOUNT_COLUMNS.items():
+        owners = stored[name].select(F.col(column).alias("id"))
+        if name == "trades":
+            owners = owners.union(new[name].select("user_id"))
+        deleted[name] = owners.join(leaving, "id", "left_semi").count()
+    beside = {"invalid_submissions": bad_listings, "invalid_signups": bad_signups, "rejected_batches": rejected}
+    requested = carried_out[0].union(carried_out[1]).union(carried_out[2]).distinct()
+    after, added = _publish(spark, ledger, before, new, beside, requested, closed, deleted)
+    rows = [(n, before.rows[n], added[n], deleted.get(n, 0), after.rows[n]) for n in stored]
+    return spark.createDataFrame(rows, _REPORT)
+
+
+def _publish(
+    spark: SparkSession, ledger: str, before: Version, new: dict[str, DataFrame], beside: dict[str, DataFrame] | None = None,
+    carried_out: DataFrame | None = None, closed: DataFrame | None = None, deleted: dict[str, int] | None = None,
+) -> tuple[Version, dict[str, int]]:
+    """Publish the version after ``before``: its tables with ``new`` rows and without ``closed`` accounts.
 
+    Also returns the number of new rows of each table.
+    """
     target = version_path(ledger, before.number + 1)
-    grown = {n: before.parts[n] + ([table_path(target, n)] if added[n] else []) for n in stored}
+    found = {n: df.agg(F.count(F.lit(1)), F.max("id")).first() for n, df in new.items()}
+    added = {n: found[n][0] if n in found else 0 for n in before.parts}
+    tables = {n: new[n].select(*schemas.LEDGER_TABLES[n].fieldNames()) for n in new if added[n]} | (beside or {})
+    if carried_out is not None:
+        tables["carried_out"] = carried_out
+    if closed is not None:
+        tables["deleted_accounts"] = closed
     version = Version(
-        before.number + 1, grown, before.deleted + [table_path(target, "deleted_accounts")],
-        before.requests + [table_path(target, "carried_out")], after, highest,
-    )
-    write_tables_atomically(
-        spark,
-        {n: new[n].select(*schemas.LEDGER_TABLES[n].fieldNames()) for n in new if added[n]}
-        | {
-            "deleted_accounts": closed,
-            "carried_out": carried_out[0].union(carried_out[1]).union(carried_out[2]).distinct(),
-            "invalid_submissions": bad_listings, "invalid_signups": bad_signups, "rejected_batches": rejected,
-        },
-        target,
-        texts={CONTENTS: version.to_json()},
+        before.number + 1,
+        parts={n: paths + ([table_path(target, n)] if added[n] else []) for n, paths in before.parts.items()},
+        deleted=before.deleted + ([table_path(target, "deleted_accounts")] if closed is not None else []),
+        requests=before.requests + ([table_path(target, "carried_out")] if carried_out is not None else []),
+        rows={n: rows + added[n] - (deleted or {}).get(n, 0) for n, rows in before.rows.items()},
+        highest={n: max(highest, (found[n][1] if n in found else 0) or 0) for n, highest in before.highest.items()},
     )
-    rows = [(n, before.rows[n], added[n], deleted.get(n, 0), after[n]) for n in stored]
-    return spark.createDataFrame(rows, _REPORT)
+    write_tables_atomically(spark, tables, target, texts={CONTENTS: version.to_json()})
+    return version, added
+
+
+def _latest(spark: SparkSession, tables: str, ledger: str) -> tuple[Version, dict[str, DataFrame]]:
+    """The version that a change of ``ledger`` builds on, with its tables; ``tables`` holds the first one's."""
+    before = current_version(spark, ledger)
+    stored = read_ledger(spark, tables if before is None else ledger)
+    return before or first_version(spark, tables), stored
+
+
+def ledger_simulation(
+    spark: SparkSession, tables: str, ledger: str, stocks: int = 15, users: int = 1000, trades: int = 1_000_000,
+    seed: int = DEFAULT_SEED, now=DEFAULT_NOW,
+) -> DataFrame:
+    """Append generated listings, accounts, cash movements and trades, and publish them together.
+
+    Each step sees what the ones before it made: new accounts get cash, and new accounts and
+    listings trade. The first load builds on the plain tables under ``tables``, later ones on the
+    newest version under ``ledger``. If a step fails, nothing is published. Equal parameters and
+    an equal ledger give equal rows. Returns the rows before, added and after for each table.
+    """
+    before, stored = _latest(spark, tables, ledger)
+    top = before.highest
+    new = {
+        "stocks": saved(generate.gen_stocks(spark, stored["stocks"], stocks, seed, top["stocks"])),
+        "users": saved(generate.gen_users(spark, stored["users"], users, seed, now, top["users"])),
+    }
+    accounts = stored["users"].unionByName(new["users"])
+    listings = stored["stocks"].unionByName(new["stocks"])
+    fiat = "fiat_transactions"
+    new[fiat] = generate.gen_cash(accounts, stored[fiat], seed, now, top[fiat])
+    new["trades"] = generate.gen_trades(spark, accounts, listings, stored["trades"], trades, seed, now, top["trades"])
+    after, added = _publish(spark, ledger, before, new)
+    report = StructType([f for f in _REPORT.fields if f.name != "rows_deleted"])
+    return spark.createDataFrame([(n, before.rows[n], added[n], after.rows[n]) for n in stored], report)
+
+
+def ledger_simulation_job(
+    spark: SparkSession, root: str, ledger: str | None = None, stocks: int = 15, users: int = 1000,
+    trades: int = 1_000_000, seed: int = DEFAULT_SEED, now=DEFAULT_NOW,
+) -> DataFrame:
+    """Fill the ledger stored under ``root`` with generated rows, published in ``ledger``; row counts per table."""
+    return ledger_simulation(spark, root, ledger or new_work_dir(spark, "simulation"), stocks, users, trades, seed, now)
 
 
 def ledger_update_job(

@@ -1,13 +1,13 @@
 """Ledger updates: all tables change together, readers follow, and nothing is carried out twice."""
 
-import datetime as dt
 from decimal import Decimal
 
 import pytest
 
 from ledgerlens import schemas
+from ledgerlens.operators import quality
 from ledgerlens.plans import analytics, updates
-from ledgerlens.sources.tables import read_table, write_tables_atomically
+from ledgerlens.sources.tables import read_ledger, read_table, write_tables_atomically
 from ledgerlens.sources.versions import current_version
 from tests.conftest import data_dir
 from tests.ledger_rows import T0, fiat, simple_users, stocks, trades
@@ -99,3 +99,32 @@ def test_stored_requests_follow_the_law_of_counts(spark, scratch):
         assert before == spark.read.parquet(f"{root}/{name}.parquet").count()
         assert after == before + added - deleted == read_table(spark, ledger, name).count()
     assert report["trades"][1] > 0 and report["users"][2] > 0
+
+
+def generated(spark, ledger):
+    return {n: sorted(map(str, read_table(spark, ledger, n).collect())) for n in schemas.LEDGER_TABLES}
+
+
+def test_generated_rows_are_stored_together_and_keep_the_rules(spark, small, scratch):
+    updates.ledger_update(spark, requests(spark, closures=[(3, T0)]), small, f"{scratch}/a", LOAD)
+    updates.ledger_update(spark, requests(spark, closures=[(3, T0)]), small, f"{scratch}/b", LOAD)
+    for ledger in ("a", "b"):
+        report = counts(updates.ledger_simulation(spark, small, f"{scratch}/{ledger}", 5, 20, 2000))
+        assert report["stocks"] == (2, 5, 7) and report["users"] == (2, 20, 22) and report["trades"] == (2, 2000, 2002)
+        before, added, after = report["fiat_transactions"]
+        assert (before, after) == (1, 1 + added) and 2 * 22 <= added <= 6 * 22
+        for name, numbers in report.items():
+            assert read_table(spark, f"{scratch}/{ledger}", name).count() == numbers[-1]
+    assert generated(spark, f"{scratch}/a") == generated(spark, f"{scratch}/b")
+    tables = read_ledger(spark, f"{scratch}/a")
+    assert quality.ledger_violations(tables).count() == 0
+    traded = {r.user_id for r in tables["trades"].collect()}
+    assert len(traded) > 15 and 3 not in traded  # new accounts trade; the closed one's id is not given again
+    again = counts(updates.ledger_simulation(spark, small, f"{scratch}/a", 5, 20, 100))
+    assert again["trades"] == (2002, 100, 2102) and again["stocks"][1] <= 5
+
+
+def test_a_failed_simulation_stores_nothing(spark, small, scratch):
+    with pytest.raises(ValueError):
+        updates.ledger_simulation(spark, small, f"{scratch}/ledger", 5, 20, -1)
+    assert current_version(spark, f"{scratch}/ledger") is None
