@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import accounts, approx, cash, market, portfolio
+from ledgerlens.plans import lookups
 from ledgerlens.sources.tables import read_table
 
 DEFAULT_USER_ID = 1
@@ -16,6 +17,13 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _of_account(spark: SparkSession, root: str, name: str, user_id, clustered: bool) -> DataFrame:
+    """A fact table to read one account from: the whole table, or the account's rows in the clustered layout."""
+    if not clustered:
+        return _t(spark, root, name)
+    return (lookups.account_trades if name == "trades" else lookups.account_cash)(spark, root, user_id)
+
+
 def trade_ledger_scan_job(spark: SparkSession, root: str) -> DataFrame:
     """The stored trade ledger with its declared schema; fails on a missing or mistyped column."""
     return _t(spark, root, "trades")
@@ -28,9 +36,13 @@ def account_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return keys(_t(spark, root, "users"))
 
 
-def holdings_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID) -> DataFrame:
-    """Long positions of one account per listing over all history (default account 1)."""
-    return portfolio.holdings(_t(spark, root, "trades"), _t(spark, root, "stocks"), user_id)
+def holdings_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID, clustered: bool = False) -> DataFrame:
+    """Long positions of one account per listing over all history (default account 1).
+
+    With ``clustered``, here and in the other jobs on one account or listing, the rows come from
+    the clustered layout: written at first use, it spares every later call a scan of the ledger.
+    """
+    return portfolio.holdings(_of_account(spark, root, "trades", user_id, clustered), _t(spark, root, "stocks"), user_id)
 
 
 def holdings_all_users_job(spark: SparkSession, root: str) -> DataFrame:
@@ -53,9 +65,10 @@ def position_census_job(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.position_census(_t(spark, root, "trades"))
 
 
-def holdings_rollup_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID) -> DataFrame:
+def holdings_rollup_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID, clustered: bool = False) -> DataFrame:
     """One account's net shares per company, flat and short kept, then a TOTAL row."""
-    return portfolio.holdings_rollup(_t(spark, root, "trades"), _t(spark, root, "stocks"), user_id)
+    trades = _of_account(spark, root, "trades", user_id, clustered)
+    return portfolio.holdings_rollup(trades, _t(spark, root, "stocks"), user_id)
 
 
 def holdings_rollup_all_users_job(spark: SparkSession, root: str) -> DataFrame:
@@ -69,9 +82,12 @@ def _ledgers(spark, root):
     return _t(spark, root, "users"), _t(spark, root, "fiat_transactions"), _t(spark, root, "trades")
 
 
-def cash_balance_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+def cash_balance_job(
+    spark: SparkSession, root: str, user_id=DEFAULT_USER_ID, cutoff=DEFAULT_CUTOFF, clustered: bool = False
+) -> DataFrame:
     """Cash of one account at the cutoff from deposits, withdrawals, sales and purchases."""
-    return cash.cash_balance(*_ledgers(spark, root), user_id, cutoff)
+    facts = [_of_account(spark, root, n, user_id, clustered) for n in ("fiat_transactions", "trades")]
+    return cash.cash_balance(_t(spark, root, "users"), *facts, user_id, cutoff)
 
 
 def cash_balance_all_users_job(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -91,9 +107,12 @@ def cash_balance_history_job(
     return cash.cash_balance_history(*_ledgers(spark, root), first_month, last_month)
 
 
-def moving_average_job(spark: SparkSession, root: str, stock_id=DEFAULT_STOCK_ID, limit=50) -> DataFrame:
+def moving_average_job(
+    spark: SparkSession, root: str, stock_id=DEFAULT_STOCK_ID, limit=50, clustered: bool = False
+) -> DataFrame:
     """The newest trades of one listing with the mean price of each and the nine before it."""
-    return market.moving_average(_t(spark, root, "trades"), stock_id, limit)
+    trades = lookups.listing_trades(spark, root, stock_id) if clustered else _t(spark, root, "trades")
+    return market.moving_average(trades, stock_id, limit)
 
 
 def moving_average_all_stocks_job(spark: SparkSession, root: str, limit=50) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import profile, reports
+from ledgerlens.plans import lookups
 from ledgerlens.plans.analytics import DEFAULT_CUTOFF, DEFAULT_STOCK_ID, DEFAULT_USER_ID
-from ledgerlens.session import new_work_dir, path_exists
+from ledgerlens.session import new_work_dir
 from ledgerlens.sources import json_export, layout
 from ledgerlens.sources.tables import read_ledger, read_table, table_path, write_tables_atomically
 
@@ -94,37 +95,6 @@ def result_json_export_job(spark: SparkSession, root: str, target: str | None =
     return json_export.export_json(read_table(spark, root, "trades"), target, key="id")
 
 
-def _source_version(spark: SparkSession, root: str) -> str:
-    """A name for the current version of a ledger's trade and cash files.
-
-    It depends on the path, size and time of every file, also in subfolders; the files
-    are listed and hashed by Spark and their content is not read.
-    """
-    paths = [table_path(root, name) for name in ["trades", "fiat_transactions"]]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    mark = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
-    count, marks = files.agg(F.count(F.lit(1)), F.bit_xor(mark)).first()
-    return f"{count}-{(marks or 0) & (2**64 - 1):016x}"
-
-
-def ensure_layout(spark: SparkSession, root: str) -> str:
-    """The clustered layout of the ledger at ``root``, written once per version of its files.
-
-    Layouts live under the shared checkpoint folder, named after the source version, so
-    lookups reuse the layout an earlier job wrote for the same files.
-    """
-    from ledgerlens.session import checkpoint_root
-
-    target = f"{checkpoint_root(spark)}/ledgerlens/layout-{_source_version(spark, root)}"
-    if not layout.is_complete(spark, target):
-        # A layout that another job is writing, or left without its index, is not waited for.
-        target = new_work_dir(spark, "layout") if path_exists(spark, target) else target
-        layout.write_clustered(
-            spark, read_table(spark, root, "trades"), read_table(spark, root, "fiat_transactions"), target
-        )
-    return target
-
-
 def clustered_trade_layout_job(
     spark: SparkSession, root: str, user_id=DEFAULT_USER_ID, target: str | None = None
 ) -> DataFrame:
@@ -136,12 +106,12 @@ def clustered_trade_layout_job(
 
 def stock_trade_lookup_job(spark: SparkSession, root: str, stock_id=DEFAULT_STOCK_ID) -> DataFrame:
     """One listing's trades, read from the listing-clustered layout of the ledger."""
-    return layout.listing_trades(spark, ensure_layout(spark, root), stock_id)
+    return lookups.listing_trades(spark, root, stock_id)
 
 
 def cash_movement_lookup_job(spark: SparkSession, root: str, user_id=DEFAULT_USER_ID) -> DataFrame:
     """One account's cash movements, read from the account-clustered layout of the ledger."""
-    return layout.account_cash(spark, ensure_layout(spark, root), user_id)
+    return lookups.account_cash(spark, root, user_id)
 
 
 def ledger_profile_job(spark: SparkSession, root: str) -> DataFrame:

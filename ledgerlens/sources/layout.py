@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens import schemas
 from ledgerlens.sources.tables import is_committed, table_path, write_tables_atomically
@@ -21,6 +22,7 @@ TRADES_BY_ACCOUNT = "trades_by_account"
 TRADES_BY_LISTING = "trades_by_listing"
 CASH_BY_ACCOUNT = "cash_by_account"
 INDEX = "account_files"
+SOURCES = "source_files"
 
 
 def _clustered(df: DataFrame, key: str, write_tasks: int) -> DataFrame:
@@ -28,9 +30,13 @@ def _clustered(df: DataFrame, key: str, write_tasks: int) -> DataFrame:
 
 
 def write_clustered(
-    spark: SparkSession, trades: DataFrame, fiat: DataFrame, target: str, write_tasks: int | None = None
+    spark: SparkSession, trades: DataFrame, fiat: DataFrame, target: str, write_tasks: int | None = None,
+    sources: DataFrame | None = None,
 ) -> str:
-    """Write trades by account, trades by listing and cash by account under ``target``, then their index."""
+    """Write trades by account, trades by listing and cash by account under ``target``, then their index.
+
+    ``sources`` may describe the files that the rows come from; it is stored with the index.
+    """
     tasks = write_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tables = {
         TRADES_BY_ACCOUNT: _clustered(trades, "user_id", tasks),
@@ -38,11 +44,11 @@ def write_clustered(
         CASH_BY_ACCOUNT: _clustered(fiat, "user_id", tasks),
     }
     write_tables_atomically(spark, tables, target, partition_by={TRADES_BY_LISTING: "listing"})
-    write_index(spark, target)
+    write_index(spark, target, sources)
     return target
 
 
-def write_index(spark: SparkSession, root: str) -> None:
+def write_index(spark: SparkSession, root: str, sources: DataFrame | None = None) -> None:
     """List, for every account, the files of the layout that hold its rows."""
     held = {
         name: spark.read.parquet(table_path(root, name))
@@ -51,9 +57,16 @@ def write_index(spark: SparkSession, root: str) -> None:
         for name in [TRADES_BY_ACCOUNT, CASH_BY_ACCOUNT]
     }
     tables = {name: df.repartitionByRange("user_id").sortWithinPartitions("user_id") for name, df in held.items()}
+    if sources is not None:
+        tables[SOURCES] = sources
     write_tables_atomically(spark, tables, f"{root.rstrip('/')}/{INDEX}")
 
 
+def sources_path(root: str) -> str:
+    """The table of source files stored with the index of the layout at ``root``."""
+    return table_path(f"{root.rstrip('/')}/{INDEX}", SOURCES)
+
+
 def is_complete(spark: SparkSession, root: str) -> bool:
     """True once the layout at ``root`` and its index are written."""
     return is_committed(spark, f"{root.rstrip('/')}/{INDEX}")
@@ -81,6 +94,7 @@ def account_cash(spark: SparkSession, root: str, user_id) -> DataFrame:
 
 def listing_trades(spark: SparkSession, root: str, stock_id) -> DataFrame:
     """Every stored trade of one listing, read from that listing's folder only."""
-    df = spark.read.parquet(table_path(root, TRADES_BY_LISTING))
+    by_listing = StructType([*schemas.TRADES.fields, StructField("listing", LongType())])
+    df = spark.read.schema(by_listing).parquet(table_path(root, TRADES_BY_LISTING))  # a layout may hold no trades
     hit = df.where((F.col("listing") == F.lit(stock_id)) & (F.col("stock_id") == F.lit(stock_id)))
     return hit.select(*schemas.TRADES.fieldNames())

@@ -110,6 +110,12 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return without_deleted(spark, version, name, reduce(DataFrame.unionByName, parts))
 
 
+def stored_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Where the rows of a ledger table lie: one path, or the parts that the current version lists."""
+    version = current_version(spark, root)
+    return [table_path(root, name)] if version is None else list(version.parts[name])
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
