@@ -71,7 +71,8 @@ def balanced_sequences(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndar
 class WordTokenizer:
     """Ids of texts under a tokenizer that drops blanks, remembering the ids of words seen before."""
 
-    def __init__(self, text: str) -> None:
+    def __init__(self, text: str, most: int = KNOWN_WORDS) -> None:
+        self.most = most
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -108,7 +109,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         words = [self._plain(t).replace("\n", " ").split(" ") if t else [] for t in texts]
-        if len(self.known) > KNOWN_WORDS:  # words that come up again move over from the older half
+        if len(self.known) > self.most:  # words that come up again move over from the older half
             self.known, self.older = {}, self.known
         new = set(chain.from_iterable(words)) - self.known.keys()
         if again := new & self.older.keys():
@@ -121,9 +122,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(text: str) -> WordTokenizer:
+def word_tokenizer(text: str, most: int) -> WordTokenizer:
     """The tokenizer of a file's content, once per Python worker, with all words that it has seen."""
-    return WordTokenizer(text)
+    return WordTokenizer(text, most)
 
 
 def packed(
@@ -140,7 +141,8 @@ def packed(
     without any shuffle, and only one sequence's worth of places stays free in each pool.
 
     With ``keep_words`` a Python worker keeps the words that it knows for its next task. That
-    saves time, but holds up to 200 MB that later stages of the same session may need.
+    saves time, but holds up to 200 MB that later stages of the same session may need. Without
+    it a worker also remembers only a quarter as many at a time.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -160,7 +162,7 @@ def packed(
         )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(tokenizer)
+        words = word_tokenizer(tokenizer, KNOWN_WORDS if keep_words else KNOWN_WORDS // 4)
         doc_ids, ids, total, first = [], [], 0, None
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
