@@ -165,6 +165,11 @@ def _growth_series(trades: DataFrame, keys: list[str]) -> DataFrame:
         .groupBy(*keys, "trade_month")
         .agg(F.sum("_v").alias("current_volume"))
     )
+    return with_growth(monthly, keys)
+
+
+def with_growth(monthly: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the volume of the previous traded month and the percent change to volumes per month."""
     prior = Window.partitionBy(*keys).orderBy(F.col("trade_month").asc_nulls_last())
     return monthly.withColumn("previous_volume", F.lag("current_volume").over(prior)).withColumn(
         "growth_percentage", growth_percentage("current_volume", "previous_volume")

@@ -56,7 +56,11 @@ def account_snapshot_all_users(users, fiat, trades, stocks, cutoff=None) -> Data
 
 def leaderboard_report(trades, users, limit: int = 10) -> DataFrame:
     """The leaderboard with display names, formatted volumes and a top-three flag, in order."""
-    board = market.leaderboard(trades, users, limit)
+    return board_rows(market.leaderboard(trades, users, limit))
+
+
+def board_rows(board: DataFrame) -> DataFrame:
+    """Rows of a leaderboard, prepared for display."""
     return board.select(
         "rank",
         "user_id",
@@ -71,7 +75,11 @@ def leaderboard_report(trades, users, limit: int = 10) -> DataFrame:
 
 def growth_series(trades) -> DataFrame:
     """monthly_growth oldest month first (the NULL month first), with 'Mar 24' style labels."""
-    growth = market.monthly_growth(trades)
+    return growth_rows(market.monthly_growth(trades))
+
+
+def growth_rows(growth: DataFrame) -> DataFrame:
+    """Monthly volumes and their growth, prepared for a chart."""
     return growth.orderBy(F.col("trade_month").asc_nulls_first()).select(
         "trade_month",
         month_label("trade_month").alias("month_label"),

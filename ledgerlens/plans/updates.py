@@ -41,7 +41,8 @@ def _open(requests: DataFrame, done: DataFrame | None, kind: str, key: str) -> D
 
 
 def ledger_update(
-    spark: SparkSession, requests: dict[str, DataFrame], tables: str, ledger: str, load_time=DEFAULT_LOAD_TIME
+    spark: SparkSession, requests: dict[str, DataFrame], tables: str, ledger: str, load_time=DEFAULT_LOAD_TIME,
+    used: dict[str, int] | None = None,
 ) -> DataFrame:
     """Apply waiting listings, signups, trade batches and closures, and publish the new current ledger.
 
@@ -50,25 +51,27 @@ def ledger_update(
     the ledger as it was: a new account makes no faulty batch good, and the email of an account
     being closed is still taken. Closing an account removes its trades and cash movements, those
     loaded in this run included. A request carried out before is never carried out again.
+    New ids lie above all that the ledger ever gave and, by table, above those in ``used``.
 
     Readers of ``ledger`` see the new version of all four tables at once. Beside them lie the
     tables invalid_submissions, invalid_signups and rejected_batches. Returns the rows before,
     added, deleted and after for each ledger table. A second update that runs at the same time
     fails without changing anything, as both would publish the same version.
     """
-    before, stored = _latest(spark, tables, ledger)
+    before, stored = latest(spark, tables, ledger)
     done = spark.read.parquet(*before.requests) if before.requests else None
+    top = {n: max(highest, (used or {}).get(n, 0)) for n, highest in before.highest.items()}
 
     listings, bad_listings = mt.stock_listing_merge(
-        _open(requests["stock_submissions"], done, "listing", "submission_id"), stored["stocks"], before.highest["stocks"]
+        _open(requests["stock_submissions"], done, "listing", "submission_id"), stored["stocks"], top["stocks"]
     )
     accounts, bad_signups = mt.user_signup_merge(
-        _open(requests["user_signups"], done, "signup", "signup_id"), stored["users"], load_time, before.highest["users"]
+        _open(requests["user_signups"], done, "signup", "signup_id"), stored["users"], load_time, top["users"]
     )
     accepted, rejected = mt.split_intake(
         _open(requests["trade_intake"], done, "batch", "batch_id"), stored["users"], stored["stocks"]
     )
-    trades = mt.prepare_trades(accepted, load_time, before.highest["trades"])
+    trades = mt.prepare_trades(accepted, load_time, top["trades"])
     # Counted, listed as carried out and written: compute each once.
     new = {"stocks": saved(listings), "users": saved(accounts), "trades": saved(trades)}
     closed = saved(mt.accounts_to_delete(requests["account_closures"], stored["users"]))
@@ -116,7 +119,7 @@ def _publish(
     return version, added
 
 
-def _latest(spark: SparkSession, tables: str, ledger: str) -> tuple[Version, dict[str, DataFrame]]:
+def latest(spark: SparkSession, tables: str, ledger: str) -> tuple[Version, dict[str, DataFrame]]:
     """The version that a change of ``ledger`` builds on, with its tables; ``tables`` holds the first one's."""
     before = current_version(spark, ledger)
     stored = read_ledger(spark, tables if before is None else ledger)
@@ -134,7 +137,7 @@ def ledger_simulation(
     newest version under ``ledger``. If a step fails, nothing is published. Equal parameters and
     an equal ledger give equal rows. Returns the rows before, added and after for each table.
     """
-    before, stored = _latest(spark, tables, ledger)
+    before, stored = latest(spark, tables, ledger)
     top = before.highest
     new = {
         "stocks": saved(generate.gen_stocks(spark, stored["stocks"], stocks, seed, top["stocks"])),

@@ -87,3 +87,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 text file."""
+    fs, jpath = fs_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("\\A").next()
+    finally:
+        stream.close()

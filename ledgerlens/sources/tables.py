@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, Stru
 
 from ledgerlens import schemas
 from ledgerlens.session import path_exists, remove_own, rename, touch, write_text
-from ledgerlens.sources.versions import COMMIT_MARKER, current_version, without_deleted
+from ledgerlens.sources.versions import COMMIT_MARKER, Version, current_version, without_deleted
 
 
 class SchemaMismatch(ValueError):
@@ -106,8 +106,19 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     version = current_version(spark, root) if name in schemas.LEDGER_TABLES else None
     if version is None:
         return read_parquet(spark, table_path(root, name), schema)
-    parts = [read_parquet(spark, path, schema) for path in version.parts[name]]
-    return without_deleted(spark, version, name, reduce(DataFrame.unionByName, parts))
+    return read_version(spark, version, name, schema=schema)
+
+
+def read_version(
+    spark: SparkSession, version: Version, name: str, parts: list[str] | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """Ledger table ``name`` as of ``version``, or only those of its rows that lie in ``parts``."""
+    schema = schema or schemas.TABLES[name]
+    parts = version.parts[name] if parts is None else parts
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = reduce(DataFrame.unionByName, [read_parquet(spark, path, schema) for path in parts])
+    return without_deleted(spark, version, name, rows)
 
 
 def stored_paths(spark: SparkSession, root: str, name: str) -> list[str]:

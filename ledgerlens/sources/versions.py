@@ -15,7 +15,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import fs_path, list_dir, path_exists
+from ledgerlens.session import list_dir, path_exists, read_text
 
 VERSIONS = "ledger_versions"
 CONTENTS = "contents.json"
@@ -50,13 +50,7 @@ def version_path(root: str, number: int) -> str:
 @lru_cache(maxsize=64)
 def _contents(spark: SparkSession, path: str) -> Version:
     """The contents of a committed version, which never change."""
-    fs, jpath = fs_path(spark, f"{path}/{CONTENTS}")
-    stream = fs.open(jpath)
-    try:
-        text = spark.sparkContext._jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("\\A").next()
-    finally:
-        stream.close()
-    return Version(**json.loads(text))
+    return Version(**json.loads(read_text(spark, f"{path}/{CONTENTS}")))
 
 
 def current_version(spark: SparkSession, root: str) -> Version | None:
@@ -68,6 +62,12 @@ def current_version(spark: SparkSession, root: str) -> Version | None:
     return None
 
 
+def changes(before: Version, after: Version) -> tuple[dict[str, list[str]], list[str]]:
+    """What a later version adds: the new parts of each table, and the new lists of deleted account ids."""
+    parts = {name: [p for p in paths if p not in before.parts[name]] for name, paths in after.parts.items()}
+    return parts, [path for path in after.deleted if path not in before.deleted]
+
+
 def without_deleted(spark: SparkSession, version: Version, name: str, rows: DataFrame) -> DataFrame:
     """``rows`` of a ledger table without those of accounts that the version has deleted."""
     from ledgerlens.operators.common import bounded_broadcast
