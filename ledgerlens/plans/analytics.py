@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import accounts, approx, cash, market, portfolio
+from ledgerlens.operators import accounts, approx, cash, market, performance, portfolio
 from ledgerlens.plans import lookups
 from ledgerlens.sources.tables import read_table
 
@@ -190,3 +190,16 @@ def account_value_job(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) ->
 def daily_price_bars_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily open, high, low and close prices of every listing, with shares and value traded."""
     return market.daily_price_bars(_t(spark, root, "trades"))
+
+
+def account_performance_job(
+    spark: SparkSession, root: str, first_month="2023-01-01", last_month="2024-12-01"
+) -> DataFrame:
+    """Gain of every account in each month, with deposits and withdrawals set apart."""
+    tables = [_t(spark, root, n) for n in ("users", "stocks", "trades", "fiat_transactions")]
+    return performance.account_performance(*tables, first_month, last_month)
+
+
+def portfolio_risk_job(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, days: int = 250) -> DataFrame:
+    """What every account's positions could lose in one day, by how prices moved before the cutoff."""
+    return performance.portfolio_risk(*[_t(spark, root, n) for n in ("users", "stocks", "trades")], cutoff, days)
