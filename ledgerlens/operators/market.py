@@ -27,7 +27,7 @@ TOP_K_IN_TASK = 100_000
 GROUP_LIMIT_IN_TASK = 1_000
 
 
-def _newest_first():
+def newest_first():
     return [F.col("executed_at").desc_nulls_first(), F.col("id").desc()]
 
 
@@ -47,10 +47,10 @@ def moving_average(trades: DataFrame, stock_id, limit: int = 50) -> DataFrame:
     listing = trades.where(F.col("stock_id") == F.lit(stock_id)).select(*cols)
     keep = limit + MOVING_WINDOW - 1
     if keep <= TOP_K_IN_TASK:
-        recent = listing.orderBy(*_newest_first()).limit(keep)
-        ranked = recent.withColumn("_pos", F.row_number().over(Window.orderBy(*_newest_first())))
+        recent = listing.orderBy(*newest_first()).limit(keep)
+        ranked = recent.withColumn("_pos", F.row_number().over(Window.orderBy(*newest_first())))
     else:
-        ranked = global_positions(listing, _newest_first(), "_pos").where(F.col("_pos") <= keep)
+        ranked = global_positions(listing, newest_first(), "_pos").where(F.col("_pos") <= keep)
     frame = Window.orderBy("_pos").rowsBetween(0, MOVING_WINDOW - 1)
     return (
         ranked.withColumn("avg_price_last_10", F.avg("price").over(frame).cast(DecimalType(14, 6)))
@@ -66,10 +66,10 @@ def moving_average_all_stocks(trades: DataFrame, limit: int = 50) -> DataFrame:
     cols = ["stock_id", "id", "executed_at", "transaction_type", "quantity", "price"]
     keep = limit + MOVING_WINDOW - 1
     if keep <= GROUP_LIMIT_IN_TASK:
-        newest = Window.partitionBy("stock_id").orderBy(*_newest_first())
+        newest = Window.partitionBy("stock_id").orderBy(*newest_first())
         recent = trades.select(*cols).withColumn("position", F.row_number().over(newest)).where(F.col("position") <= keep)
     else:
-        recent = group_positions(trades.select(*cols), ["stock_id"], _newest_first(), "position").where(
+        recent = group_positions(trades.select(*cols), ["stock_id"], newest_first(), "position").where(
             F.col("position") <= keep
         )
     frame = Window.partitionBy("stock_id").orderBy("position").rowsBetween(0, MOVING_WINDOW - 1)
