@@ -28,8 +28,16 @@ STEP = 512  # candidates evaluated between two looks at the bounds
 
 
 def quantised(matrix: np.ndarray) -> np.ndarray:
-    """Components times 256, rounded down; beyond 2**40 they are held there, so sums stay integers."""
-    return np.floor(np.clip(matrix * SCALE, -(2.0**40), 2.0**40)).astype(np.int64)
+    """Components times 256, rounded down.
+
+    Raises OverflowError for vectors so long that their scores might not fit 64 bits: with 64
+    components, that takes values of about a million.
+    """
+    whole = np.floor(matrix * SCALE)
+    with np.errstate(over="ignore"):
+        if (whole**2).sum(axis=1).max(initial=0) >= 2.0**62:
+            raise OverflowError("vectors are too long for 64-bit scores; scale them down before the search")
+    return whole.astype(np.int64)
 
 
 def distances(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -61,6 +69,7 @@ def exact_nearest(table: DataFrame, query_every: int, k: int = NEAREST, pivots:
     ``table`` has vec_id and embedding; see ``usable_vectors`` for the rows that take part (zero
     vectors do). Returns query_id, rank (from 1), vec_id and score, ties to the smaller id.
     Queries and candidates meet block by block, so no task holds more than one block of each.
+    A vector too long for 64-bit scores fails the search; see ``quantised``.
     """
     rows = saved(usable_vectors(table, zero=True))
     chosen = sampled(rows, pivots)

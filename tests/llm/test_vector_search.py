@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm.curve_neighbours import hilbert_keys, nearest_on_curves
-from ledgerlens.llm.pivot_search import exact_nearest
+from ledgerlens.llm.pivot_search import exact_nearest, quantised
 
 SCHEMA = "vec_id long, embedding array<float>, rank string, score int"
 
@@ -52,6 +52,14 @@ def test_pivot_search_is_exact(spark, clustered):
     assert got == brute(np.floor(clustered.astype(float) * 256).astype(np.int64), 50, 5)
 
 
+def test_scores_of_long_vectors_are_exact_or_refused():
+    long = quantised(np.array([[1e6] * 64, [-1e6] * 64]))
+    assert int(long[0] @ long[1]) == -64 * 256_000_000**2
+    for matrix in ([[1e7] * 64], [[1e300, 1.0]]):
+        with pytest.raises(OverflowError):
+            quantised(np.array(matrix))
+
+
 def test_curve_search_with_a_full_window_is_exact(spark, clustered):
     got = found(nearest_on_curves(table(spark, clustered, ODD), 20, 20, window=1))
     want = brute(clustered.astype(float), 20, 20)
