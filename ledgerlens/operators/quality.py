@@ -46,12 +46,22 @@ def row_rules(table: str, df: DataFrame) -> list[tuple[str, str, Column, Column
     return rules
 
 
-def _row_violations(tables: dict[str, DataFrame], rules: set[str], extra: str | None = None) -> DataFrame:
+def _row_violations(
+    tables: dict[str, DataFrame], rules: set[str], extra: str | None = None,
+    references: list[tuple[str, str, DataFrame]] | None = None,
+) -> DataFrame:
     """Violations of row-local ``rules``, one scan per table: every broken rule of a row is
-    one array element, and only rows breaking at least one rule are exploded."""
+    one array element, and only rows breaking at least one rule are exploded.
+
+    The same scan checks ``references``: (table, column, ids it may hold), ids proven few."""
     parts = []
     for table, df in tables.items():
         chosen = [r for r in row_rules(table, df) if r[0] in rules]
+        for child, c, parents in references or []:
+            if child == table:
+                known = parents.select(F.col("_ref").alias(c), F.lit(True).alias(f"_known_{c}"))
+                df = df.join(F.broadcast(known), c, "left")
+                chosen.append(("foreign_key", c, F.col(c).isNotNull() & F.col(f"_known_{c}").isNull(), None))
         if not chosen:
             continue
         hit_type = "struct<rule:string,column_name:string,extra:string>"
@@ -104,9 +114,9 @@ def check_enum(tables: dict[str, DataFrame]) -> DataFrame:
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose key, email or ticker value occurs on two or more rows of the table.
 
-    Values are counted with a partial aggregation; the duplicated values are checkpointed
-    once and joined back to their rows, map-side when proven few. ``occurrences`` is the
-    number of rows carrying the value.
+    Values are counted with a partial aggregation. A repeated id names its rows already; other
+    repeated values are checkpointed once and joined back to their rows, map-side when proven
+    few. ``occurrences`` is the number of rows carrying the value.
     """
     parts = []
     for table, cols in schemas.UNIQUE.items():
@@ -120,35 +130,48 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("occurrences"))
                 .where(F.col("occurrences") > 1)
             )
-            rows = df.select("id", F.col(c).alias("_v")).join(materialized_side(dup), "_v")
+            if c == "id":
+                rows = dup.withColumnRenamed("_v", "id")
+            else:
+                rows = df.select("id", F.col(c).alias("_v")).join(materialized_side(dup), "_v")
             parts.append(rows.select(*_head(table, "unique", c), "occurrences"))
     return _union(parts).groupBy(*VIOLATION_KEY).agg(F.max("occurrences").alias("occurrences"))
 
 
-def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Non-NULL references to an account or listing id that does not exist.
+def _references(tables: dict[str, DataFrame]) -> list[tuple[str, str, DataFrame, bool]]:
+    """(table, column, ids it may hold, whether these are few) for every reference between ``tables``."""
+    found, few = [], {}
+    for (child, c), (parent, pc) in schemas.FOREIGN_KEYS.items():
+        if child in tables and parent in tables:
+            parents = tables[parent].where(F.col(pc).isNotNull()).select(F.col(pc).alias("_ref")).distinct()
+            if parent not in few:
+                few[parent] = is_small(parents)
+            found.append((child, c, parents, few[parent]))
+    return found
 
-    A parent whose ids are proven few is broadcast and anti-joined map-side. Otherwise the
-    distinct referenced values (partially aggregated, so a hot account is one row per
-    task) are anti-joined to the parent ids first, and only the missing values are
-    matched back to the referencing rows, map-side when their count is proven small.
-    """
+
+def _missing_references(tables: dict[str, DataFrame], references: list[tuple[str, str, DataFrame, bool]]) -> list[DataFrame]:
     parts = []
-    small_parent = {}
-    for (child, c), (parent, pc) in schemas.FOREIGN_KEYS.items():
-        if child not in tables or parent not in tables:
-            continue
+    for child, c, parents, few in references:
         refs = tables[child].where(F.col(c).isNotNull()).select("id", F.col(c).alias("_ref"))
-        parents = tables[parent].where(F.col(pc).isNotNull()).select(F.col(pc).alias("_ref")).distinct()
-        if parent not in small_parent:
-            small_parent[parent] = is_small(parents)
-        if small_parent[parent]:
+        if few:
             rows = refs.join(F.broadcast(parents), "_ref", "left_anti")
         else:
             missing = materialized_side(refs.select("_ref").distinct().join(parents, "_ref", "left_anti"))
             rows = refs.join(missing, "_ref", "left_semi")
         parts.append(rows.select(*_head(child, "foreign_key", c), F.col("_ref").alias("missing_id")))
-    return _union(parts).distinct()
+    return parts
+
+
+def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Non-NULL references to an account or listing id that does not exist.
+
+    A parent whose ids are proven few is broadcast and anti-joined map-side. Otherwise the
+    distinct referenced values (partially aggregated, so a hot account is one row per
+    task) are anti-joined to the parent ids first, and only the missing values are
+    matched back to the referencing rows, map-side when their count is proven small.
+    """
+    return _union(_missing_references(tables, _references(tables))).distinct()
 
 
 def check_bounds(tables: dict[str, DataFrame]) -> DataFrame:
@@ -161,9 +184,16 @@ CHECKS = [check_not_null, check_positive, check_enum, check_unique, check_foreig
 
 
 def ledger_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of every declared rule: distinct (table_name, rule, column_name, row_id)."""
-    row_local = _row_violations(tables, {"not_null", "positive", "enum", "length"})
-    keyed = [check_unique(tables).select(*VIOLATION_KEY), check_foreign_keys(tables).select(*VIOLATION_KEY)]
+    """Every violation of every declared rule: distinct (table_name, rule, column_name, row_id).
+
+    With few accounts and listings, each table is scanned once for its rows' own rules and their
+    references, and once for repeated ids.
+    """
+    references = _references(tables)
+    few = [r[:3] for r in references if r[3]]
+    row_local = _row_violations(tables, {"not_null", "positive", "enum", "length"}, references=few)
+    missing = _missing_references(tables, [r for r in references if not r[3]])
+    keyed = [df.select(*VIOLATION_KEY) for df in [check_unique(tables), *missing]]
     return _union([row_local, *keyed]).distinct()
 
 
