@@ -203,3 +203,21 @@ def without_accounts(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     drop = ids.select(F.col("id").alias(column))
     drop = F.broadcast(drop) if is_small(drop) else drop
     return df.join(drop, column, "left_anti")
+
+
+def shared_email_accounts(users: DataFrame) -> DataFrame:
+    """(user_id, kept_user_id) of every account whose email an account with a lower id has too.
+
+    Emails are compared byte for byte; accounts without one share it with nobody.
+    """
+    lowest = users.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("id").alias("kept_user_id"), F.max("id").alias("_last"))
+    shared = lowest.where(F.col("_last") > F.col("kept_user_id")).drop("_last")
+    both = users.join(shared, "email").where(F.col("id") != F.col("kept_user_id"))
+    return both.select(F.col("id").alias("user_id"), "kept_user_id").distinct()
+
+
+def with_kept_accounts(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with the account that stays in place of each ``merged`` one; all others are unchanged."""
+    merged = F.broadcast(merged) if is_small(merged) else merged
+    moved = rows.join(merged, "user_id", "left").withColumn("user_id", F.coalesce("kept_user_id", "user_id"))
+    return moved.select(*rows.columns)

@@ -17,7 +17,7 @@ from ledgerlens import schemas
 from ledgerlens.operators import maintenance as mt
 from ledgerlens.operators import quality
 from ledgerlens.operators.cleaning import BROKEN, judged_ledger
-from ledgerlens.operators.common import bounded_broadcast, saved
+from ledgerlens.operators.common import bounded_broadcast, is_small, saved
 from ledgerlens.session import list_dir, new_work_dir, path_exists
 from ledgerlens.sources.tables import (
     conform,
@@ -367,6 +367,31 @@ def account_deletion_job(spark: SparkSession, root: str, target: str | None = No
     return account_deletion(spark, read_table(spark, root, "account_closures"), tables, target)
 
 
+def account_merge(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
+    """Merge accounts that share an email into the one with the lowest id, writing the three tables together.
+
+    The trades and cash rows of the others move to it; no row is lost or changed otherwise, so the
+    balances of all accounts still add up to the same. Returns each removed account with the one
+    that took over and the number of trades and cash rows moved.
+    """
+    merged = saved(mt.shared_email_accounts(tables["users"]))
+    facts = {"trades": "trades_moved", "fiat_transactions": "cash_rows_moved"}
+    moved = {n: mt.with_kept_accounts(tables[n], merged) for n in facts}
+    removed = merged.select(F.col("user_id").alias("id"))
+    write_tables_atomically(spark, {"users": mt.without_accounts(tables["users"], removed, "id")} | moved, target)
+    report, small = merged, is_small(merged)
+    for name, column in facts.items():
+        owned = tables[name].select("user_id").join(F.broadcast(merged) if small else merged, "user_id", "left_semi")
+        report = report.join(owned.groupBy("user_id").agg(F.count(F.lit(1)).alias(column)), "user_id", "left")
+    return report.select("user_id", "kept_user_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in facts.values()])
+
+
+def account_merge_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the accounts that share an email; one row per account removed."""
+    tables = {n: read_table(spark, root, n) for n in ["users", "trades", "fiat_transactions"]}
+    return account_merge(spark, tables, target or new_work_dir(spark, "account-merge"))
+
+
 _DELIST_REPORT = StructType(
     [
         StructField("stock_id", LongType()),
