@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators.common import bounded_broadcast, materialized_side
+from ledgerlens.operators.common import materialized_side
 from ledgerlens.operators.quality import row_rules
 
 BROKEN = "broken_rules"
+# Lists of single ids are sent to every executor up to this number, some 50 MB.
+MAX_SENT_IDS = 2_000_000
 
 
 def _also(broken: Column, rule: str) -> Column:
@@ -27,7 +29,7 @@ def _one_of_copies(rows: DataFrame) -> DataFrame:
     """Refuse all but one of the allowed rows that share an id; only repeated ids are sorted."""
     allowed = F.size(BROKEN) == 0
     repeated = rows.where(allowed).groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("id")
-    repeated = materialized_side(repeated)
+    repeated = materialized_side(repeated, MAX_SENT_IDS)
     stored = [c for c in rows.columns if c != BROKEN]
     copies = rows.where(allowed).join(repeated, "id", "left_semi")
     numbered = copies.withColumn("_copy", F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(*stored), *stored)))
@@ -47,6 +49,18 @@ def _lowest_id_of(rows: DataFrame, column: str) -> DataFrame:
     return judged.select(*rows.columns)
 
 
+def _of_kept(facts: DataFrame, column: str, kept: DataFrame) -> DataFrame:
+    """Refuse facts whose ``column`` names no row of ``kept``.
+
+    The values to refuse are found first. They are few even where the kept ids are many, so the
+    facts themselves stay where they are.
+    """
+    named = facts.where(F.col(column).isNotNull()).select(column).distinct()
+    unknown = materialized_side(named.join(kept.withColumnRenamed("id", column), column, "left_anti"), MAX_SENT_IDS)
+    judged = facts.join(unknown.withColumn("_unknown", F.lit(True)), column, "left")
+    return judged.withColumn(BROKEN, _also(F.col("_unknown"), f"foreign_key:{column}")).select(*facts.columns)
+
+
 def judged_ledger(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four ledger tables with ``broken_rules``, which is empty for the rows to keep.
 
@@ -59,12 +73,9 @@ def judged_ledger(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for table, column in (("users", "email"), ("stocks", "ticker")):
         judged[table] = _lowest_id_of(_one_of_copies(judged[table]), column)
         ids = judged[table].where(F.size(BROKEN) == 0).select("id")
-        kept[table] = materialized_side(ids.withColumn("_known", F.lit(True)))
+        kept[table] = materialized_side(ids)
     for (table, column), (parent, _) in schemas.FOREIGN_KEYS.items():
-        known = kept[parent].withColumnRenamed("id", column)
-        facts = judged[table].join(bounded_broadcast(known), column, "left")
-        facts = facts.withColumn(BROKEN, _also(F.col("_known").isNull() & F.col(column).isNotNull(), f"foreign_key:{column}"))
-        judged[table] = facts.select(*judged[table].columns)
+        judged[table] = _of_kept(judged[table], column, kept[parent])
     for table in ("trades", "fiat_transactions"):
         judged[table] = _one_of_copies(judged[table])
     return judged

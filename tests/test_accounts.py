@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.operators import accounts, market, quality
 from ledgerlens.operators.cash import cash_balance
+from ledgerlens.operators.cleaning import judged_ledger
 from ledgerlens.plans.maintenance import clean_ledger
 from ledgerlens.sources.tables import read_ledger
 from tests.conftest import data_dir
@@ -144,3 +145,15 @@ def test_clean_ledger_has_no_violation_and_loses_no_row(spark, scratch):
         clean_ledger(spark, clean, f"{target}-again")
         for name in stored:
             assert spark.read.parquet(f"{target}-again/quarantine_{name}.parquet").count() == 0
+
+
+def test_facts_stay_in_place_however_many_accounts_are_kept(spark):
+    many = spark.range(200_002).select("id", F.lit("A").alias("name"), F.concat(F.lit("e"), "id").alias("email"))
+    tables = {
+        "users": many, "stocks": stocks(spark, [(1, "T1", "Company 1")]),
+        "trades": trades(spark, [(1, 5, 1, "BUY", 1, "1.00", T0), (2, 200_002, 1, "BUY", 1, "1.00", T0)]),
+        "fiat_transactions": fiat(spark, [(1, 1, "DEPOSIT", "1.00", T0)]),
+    }
+    judged = judged_ledger(tables)["trades"]
+    assert {r.id: r.broken_rules for r in judged.collect()} == {1: [], 2: ["foreign_key:user_id"]}
+    assert "hashpartitioning(user_id" not in judged._jdf.queryExecution().executedPlan().toString()
