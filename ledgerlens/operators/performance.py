@@ -15,11 +15,13 @@ from pyspark.sql.types import DecimalType
 from ledgerlens.functions import cash_delta, month_start, signed_quantity, ts_literal
 from ledgerlens.operators.accounts import MONEY, TOTAL
 from ledgerlens.operators.cash import cash_balance_history, month_starts
-from ledgerlens.operators.common import bounded_broadcast, materialized_side
+from ledgerlens.operators.common import bounded_broadcast, materialized_side, scalar
 
 PRICE = DecimalType(10, 2)
-# Listings with an array of prices are sent to every task only up to this number.
-MAX_PRICED_LISTINGS = 10_000
+# Arrays of prices are sent to every executor only up to this number of prices, about 80 MB.
+MAX_SENT_PRICES = 10_000_000
+# One task makes about so many sums per account and instant, however many accounts there are.
+SUMS_PER_TASK = 500_000
 
 
 def _prices(trades: DataFrame, step: Column, steps: int) -> DataFrame:
@@ -47,6 +49,17 @@ def _listed(trades: DataFrame, stocks: DataFrame, until) -> DataFrame:
     return trades.where(F.col("executed_at") <= ts_literal(until)).join(known, "stock_id", "left_semi")
 
 
+def _by_account(positions: DataFrame, trades: DataFrame, instants: int) -> DataFrame:
+    """``positions`` in ``trades``, dealt by account so that no task makes too many sums per account and instant.
+
+    Positions are few bytes until each meets its listing's prices, so their own size would put
+    many accounts into one task.
+    """
+    accounts = scalar(trades.agg(F.approx_count_distinct("user_id")))
+    cores = positions.sparkSession.sparkContext.defaultParallelism
+    return positions.repartition(max(cores, math.ceil(accounts * instants / SUMS_PER_TASK)), "user_id")
+
+
 def _month_step(when: str, first) -> Column:
     """The number, from 0, of the first month start at or after a time, counted from the month ``first``."""
     months = (F.year(when) - first.year) * 12 + F.month(when) - first.month
@@ -71,7 +84,7 @@ def account_performance(
 
     counted = _listed(trades, stocks, end)
     step = _month_step("executed_at", first)
-    prices = materialized_side(_prices(counted, step, steps), MAX_PRICED_LISTINGS)
+    prices = materialized_side(_prices(counted, step, steps), MAX_SENT_PRICES // steps)
     bought = counted.groupBy("user_id", "stock_id", step.alias("_from")).agg(F.sum(signed_quantity()).alias("_shares"))
     # Shares count from their first month start on, at each later one's price.
     held = bought.repartition("user_id").join(prices, "stock_id").select(
@@ -122,7 +135,7 @@ def portfolio_risk(users: DataFrame, stocks: DataFrame, trades: DataFrame, cutof
     moves = prices.select("stock_id", last.alias("_last"), F.transform(F.sequence(F.lit(1), F.lit(days)), fall).alias("_falls"))
     positions = counted.groupBy("user_id", "stock_id").agg(F.sum(signed_quantity()).alias("_shares"))
     # By account: the sums per scenario and the ranking then need no further shuffle.
-    held = positions.repartition("user_id").join(materialized_side(moves, MAX_PRICED_LISTINGS), "stock_id")
+    held = _by_account(positions, trades, days).join(materialized_side(moves, MAX_SENT_PRICES // days), "stock_id")
     held = held.select("user_id", (F.col("_shares") * F.col("_last")).alias("_worth"), "_shares", F.posexplode("_falls").alias("_day", "_fall"))
     losses = held.groupBy("user_id", "_day").agg(F.sum("_worth").alias("_worth"), F.sum(F.col("_shares") * F.col("_fall")).alias("_loss"))
     k = math.ceil(days / 20)

@@ -7,6 +7,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import accounts, performance
 from ledgerlens.operators.cash import month_starts
@@ -93,3 +94,11 @@ def test_no_trades_at_all(spark):
     assert [tuple(r) for r in performance.portfolio_risk(u, s, none, T0).collect()] == [(1, 0, 0, 0)]
     rows = performance.account_performance(u, s, none, fiat(spark, []), "2024-01-01", "2024-12-01").collect()
     assert len(rows) == 12 and {tuple(r)[2:] for r in rows} == {(0, 0, 0, 0)}
+
+
+def test_no_task_sums_for_too_many_accounts(spark, monkeypatch):
+    monkeypatch.setattr(performance, "SUMS_PER_TASK", 100)
+    held = spark.range(4000).select((F.col("id") % 400).alias("user_id"), F.col("id").alias("stock_id"))
+    dealt = performance._by_account(held, held, 25).groupBy(F.spark_partition_id()).agg(F.countDistinct("user_id").alias("n"))
+    found = [r.n for r in dealt.collect()]
+    assert sum(found) == 400 and max(found) <= 20
