@@ -87,7 +87,7 @@ def account_performance(
     prices = materialized_side(_prices(counted, step, steps), MAX_SENT_PRICES // steps)
     bought = counted.groupBy("user_id", "stock_id", step.alias("_from")).agg(F.sum(signed_quantity()).alias("_shares"))
     # Shares count from their first month start on, at each later one's price.
-    held = bought.repartition("user_id").join(prices, "stock_id").select(
+    held = _by_account(bought, trades, steps).join(prices, "stock_id").select(
         "user_id", "_from", "_shares", F.posexplode(F.slice("prices", F.col("_from") + 1, F.lit(steps))).alias("_i", "_price")
     )
     at = F.add_months(ts_literal(first), F.col("_from") + F.col("_i")).cast("timestamp_ntz").alias("as_of")
