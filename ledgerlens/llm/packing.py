@@ -8,13 +8,13 @@ left of them is assigned in descending length to the cheapest sequence with room
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,8 @@ from ledgerlens.llm.tokenizer_files import read_tokenizer
 CAPACITY = 2048
 END_ID = 1
 POOL_TOKENS = 1 << 20  # tokens packed together: about 500 sequences
-KNOWN_WORDS = 300_000  # words in each half of what a Python worker remembers, also between tasks
+SLAB_BYTES = 1 << 22  # size of the texts that are encoded together
+KNOWN_WORDS = 1_000_000  # words that a Python worker remembers, also between tasks, before it forgets the rarer ones
 PER_TOKEN, PER_PAIR = 1.0, 1.0 / 1024  # a piece of 1024 tokens pays as much for attention as for the rest
 
 PIECES = (
@@ -68,6 +69,12 @@ def balanced_sequences(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndar
     return np.concatenate([whole, np.array(placed, np.int64).reshape(-1, 5)])
 
 
+def stretches(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` with these starts and lengths, one after another."""
+    ends = np.cumsum(lengths)
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())]
+
+
 class WordTokenizer:
     """Ids of texts under a tokenizer that drops blanks, remembering the ids of words seen before."""
 
@@ -80,45 +87,70 @@ class WordTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         if self._ids("a b\nc") != self._ids("a") + self._ids("b") + self._ids("c"):
             raise ValueError("packing needs a tokenizer that drops the blanks between words")
         self.lowers = self._ids("AÉ") == self._ids("aé")
-        ends = [e for e in ".,!?;:" if self._ids("a" + e) == self._ids("a " + e)]
-        self.ends = {e: array("I", self._ids(e)).tobytes() for e in ends}
+        ends = "".join(e for e in ".,!?;:" if self._ids("a" + e) == self._ids("a " + e))
+        letters = [c for c in map(chr, range(0x530)) if c.islower()]
+        near, apart = (self.library.encode_batch_fast([c + end for c in letters]) for end in (".", " ."))
+        letters = "".join(c for c, a, b in zip(letters, near, apart) if a.ids == b.ids)
+        self.marked = f"^[{letters}]+[{ends}]$" if letters and ends else None
+        self.words = pa.array([], pa.string())  # the ids of word i lie from starts[i] to starts[i + 1]
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _ids(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
+        return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _plain(self, text: str) -> str:
         """The text in lower case, so that fewer words are new, unless that could change its ids."""
         lower = text.lower() if self.lowers and "\u03a3" not in text else text  # a final sigma differs
         return text if any(s in lower for s in self.special) else lower
 
-    def _add(self, new: set[str]) -> None:
-        """Encode new words; letters and one mark after them are encoded apart."""
-        # A letter may turn into a letter and a mark in lower case, so that form decides.
-        split = [w for w in new if w[-1:] in self.ends and (w[:-1].lower() if self.lowers else w[:-1]).isalpha()]
-        new.difference_update(split)
-        new.update({w[:-1] for w in split} - self.known.keys())
-        words = list(new)
-        coded = self.library.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, coded))
-        self.known.update((w, self.known[w[:-1]] + self.ends[w[-1]]) for w in split)
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        words = [self._plain(t).replace("\n", " ").split(" ") if t else [] for t in texts]
-        if len(self.known) > self.most:  # words that come up again move over from the older half
-            self.known, self.older = {}, self.known
-        new = set(chain.from_iterable(words)) - self.known.keys()
-        if again := new & self.older.keys():
-            self.known.update((w, self.older[w]) for w in again)
-            new -= again
-        if new:
-            self._add(new)
-        look = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(look, w)), np.uint32) for w in words]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words, one after another, and how many each word has."""
+        coded = [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(coded)), np.uint32), np.array(list(map(len, coded)), np.int64)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the words stand among the known ones; new words are encoded and added."""
+        known = len(self.words)
+        both = pa.concat_arrays([self.words, words]).dictionary_encode()  # known words keep their places
+        self.words = both.dictionary
+        new = [self._encode_words(self.words[i : i + 5000].to_pylist()) for i in range(known, len(self.words), 5000)]
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in new)])
+        self.starts = np.cumsum(np.concatenate([[0], np.diff(self.starts), *(n for _, n in new)]))
+        return both.indices.to_numpy()[known:]
+
+    def _forget_all_but(self, places: np.ndarray) -> None:
+        lengths = np.diff(self.starts)[places]
+        self.words, self.ids = self.words.take(pa.array(places)), stretches(self.ids, self.starts[places], lengths)
+        self.starts = np.concatenate([[0], np.cumsum(lengths)])
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; the words of some megabytes of text are looked up together."""
+        step = max(1, len(texts) * SLAB_BYTES // max(texts.nbytes, 1))
+        for at in range(0, len(texts), step):
+            yield from self._encode_slab(texts[at : at + step].to_pylist())
+            pa.default_memory_pool().release_unused()
+
+    def _encode_slab(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        words = pc.split_pattern(pa.array([self._plain(t).replace("\n", " ") if t else "" for t in texts]), " ")
+        distinct = words.flatten().dictionary_encode()
+        stems, marks = distinct.dictionary, pa.array([""] * len(distinct.dictionary))
+        if self.marked:  # letters and one mark after them are encoded apart
+            marked = pc.match_substring_regex(stems, self.marked)
+            marks = pc.if_else(marked, pc.utf8_slice_codeunits(stems, -1), "")
+            stems = pc.if_else(marked, pc.utf8_slice_codeunits(stems, 0, -1), stems)
+        places = self._places(pa.concat_arrays([stems, marks])).reshape(2, -1).T
+        lengths = np.diff(self.starts)[places]
+        ids = stretches(self.ids, self.starts[places].ravel(), lengths.ravel())
+        lengths = lengths.sum(axis=1)
+        starts = np.cumsum(lengths) - lengths
+        if len(self.words) > self.most:
+            self._forget_all_but(np.unique(places))
+        which, bounds = distinct.indices.to_numpy(), words.offsets.to_numpy()
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            yield stretches(ids, starts[which[a:b]], lengths[which[a:b]])
 
 
 @lru_cache(maxsize=1)
@@ -141,7 +173,7 @@ def packed(
     without any shuffle, and only one sequence's worth of places stays free in each pool.
 
     With ``keep_words`` a Python worker keeps the words that it knows for its next task. That
-    saves time, but holds up to 200 MB that later stages of the same session may need. Without
+    saves time, but holds up to 100 MB that later stages of the same session may need. Without
     it a worker also remembers only a quarter as many at a time.
     """
     if capacity < 1:
@@ -163,13 +195,15 @@ def packed(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer, KNOWN_WORDS if keep_words else KNOWN_WORDS // 4)
+        pa.default_memory_pool().release_unused()  # a worker may still hold what an earlier stage has freed
         doc_ids, ids, total, first = [], [], 0, None
         for batch in batches:
+            coded = words.encode(batch.column("text"))
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 first = part.column("_first")[0].as_py() if first is None else first
                 doc_ids += part.column("doc_id").to_pylist()
-                new = [np.append(i, np.uint32(end_id)) for i in words.encode(part.column("text").to_pylist())]
+                new = [np.append(i, np.uint32(end_id)) for i in islice(coded, 500)]
                 ids += new
                 total += sum(map(len, new))
                 if total >= POOL_TOKENS:

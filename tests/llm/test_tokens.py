@@ -1,12 +1,15 @@
 """Encoding, counting and packing agree with the tokenizers library on whole texts."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.bpe_codec import encoded
-from ledgerlens.llm.packing import balanced_sequences, packed
+from ledgerlens.llm.packing import WordTokenizer, balanced_sequences, packed
 from ledgerlens.llm.token_counts import token_count
 from tests.llm.rows import ODD_TEXTS, documents, tokenizer_file, words
 
@@ -67,6 +70,27 @@ def test_letters_that_turn_into_marks_keep_their_ids(spark):
     assert np.frombuffer(piece.ids, np.uint32).tolist() == library(content).encode(text, add_special_tokens=False).ids + [1]
 
 
+def test_known_words_take_little_memory():
+    tokenizer = WordTokenizer(tokenizer_file("word_bpe_49k.json"))
+    texts = pa.array([" ".join(f"{chr(97 + i % 26)}x{i}" for i in range(k, k + 1000)) for k in range(0, 50_000, 1000)])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    for _ in tokenizer.encode(texts):
+        pass
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 80 * 50_000
+
+
+def test_forgotten_words_keep_their_ids(texts):
+    content = tokenizer_file("word_bpe_49k.json")
+    tokenizer = WordTokenizer(content, most=10)
+    many = [*texts, "a\0b \0 c.", "\0"]
+    for _ in range(2):
+        for text, ids in zip(many, (i for t in many for i in tokenizer.encode(pa.array([t], pa.string())))):
+            assert ids.tolist() == library(content).encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_sequences_are_full_and_balanced_in_cost():
     lengths = np.random.default_rng(3).integers(1, 5000, 400)
     pieces = balanced_sequences(lengths, 2048)
