@@ -25,6 +25,7 @@ END_ID = 1
 POOL_TOKENS = 1 << 20  # tokens packed together: about 500 sequences
 SLAB_BYTES = 1 << 22  # size of the texts that are encoded together
 KNOWN_WORDS = 1_000_000  # words that a Python worker remembers, also between tasks, before it forgets the rarer ones
+SEPARATOR = "\0"  # stands between words that are encoded as one text
 PER_TOKEN, PER_PAIR = 1.0, 1.0 / 1024  # a piece of 1024 tokens pays as much for attention as for the rest
 
 PIECES = (
@@ -90,6 +91,7 @@ class WordTokenizer:
         if self._ids("a b\nc") != self._ids("a") + self._ids("b") + self._ids("c"):
             raise ValueError("packing needs a tokenizer that drops the blanks between words")
         self.lowers = self._ids("AÉ") == self._ids("aé")
+        self.separator = self._ids(SEPARATOR)
         ends = "".join(e for e in ".,!?;:" if self._ids("a" + e) == self._ids("a " + e))
         letters = [c for c in map(chr, range(0x530)) if c.islower()]
         near, apart = (self.library.encode_batch_fast([c + end for c in letters]) for end in (".", " ."))
@@ -107,7 +109,14 @@ class WordTokenizer:
         return text if any(s in lower for s in self.special) else lower
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words, one after another, and how many each word has."""
+        """The ids of words, one after another, and how many each word has.
+
+        The library takes much less time for one text of many words than for as many texts.
+        """
+        ids = np.array(self._ids(f" {SEPARATOR} ".join([*words, ""])), np.uint32)
+        ends = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else ids[:0]
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         coded = [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
         return np.array(list(chain.from_iterable(coded)), np.uint32), np.array(list(map(len, coded)), np.int64)
 

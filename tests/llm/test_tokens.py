@@ -91,6 +91,21 @@ def test_forgotten_words_keep_their_ids(texts):
             assert ids.tolist() == library(content).encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_new_words_reach_the_library_as_one_text():
+    tokenizer = WordTokenizer(tokenizer_file("word_bpe_49k.json"))
+    given, library = [], tokenizer.library
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    tokenizer.library = Counting()
+    (ids,) = tokenizer.encode(pa.array(["one two, three 44 don't"]))
+    assert ids.tolist() == library.encode("one two, three 44 don't", add_special_tokens=False).ids
+    assert len(given) == 1
+
+
 def test_sequences_are_full_and_balanced_in_cost():
     lengths = np.random.default_rng(3).integers(1, 5000, 400)
     pieces = balanced_sequences(lengths, 2048)
