@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions import month_start, trade_value
 from ledgerlens.operators import market, reports
-from ledgerlens.operators.common import is_small, saved
+from ledgerlens.operators.common import bounded_broadcast, materialized_side, saved
 from ledgerlens.plans.analytics import DEFAULT_CUTOFF
 from ledgerlens.plans.maintenance import DEFAULT_LOAD_TIME
 from ledgerlens.plans.updates import REQUESTS, latest, ledger_update
@@ -40,10 +40,9 @@ def _month_volumes(trades: DataFrame, sign: int = 1) -> DataFrame:
     )
 
 
-def _of(rows: DataFrame, column: str, ids: DataFrame, small: bool, how: str = "left_semi") -> DataFrame:
+def _of(rows: DataFrame, column: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose ``column`` is one of ``ids``, or with ``left_anti`` the others."""
-    ids = ids.select(F.col("id").alias(column))
-    return rows.join(F.broadcast(ids) if small else ids, column, how).select(*rows.columns)
+    return rows.join(ids.select(F.col("id").alias(column)), column, how).select(*rows.columns)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> tuple[int, int]:
@@ -61,59 +60,56 @@ def _touched(spark: SparkSession, before: Version, after: Version, stored: dict[
     if deleted:
         ids.append(spark.read.schema("id long").parquet(*deleted))
     if parts["stocks"]:  # a new listing may have an id that trades used before it was listed
-        listed = saved(read_version(spark, after, "stocks", parts["stocks"]).select("id").distinct())
-        ids.append(_of(stored["trades"], "stock_id", listed, is_small(listed)).select(F.col("user_id").alias("id")))
+        listed = materialized_side(read_version(spark, after, "stocks", parts["stocks"]).select("id").distinct())
+        # Most new ids lie above all that trades use: the range lets the scan skip files by their statistics.
+        lowest, highest = listed.agg(F.min("id"), F.max("id")).first()
+        near = stored["trades"].where(F.col("stock_id").between(lowest, highest))
+        ids.append(_of(near, "stock_id", listed).select(F.col("user_id").alias("id")))
     if not ids:
         return spark.createDataFrame([], "id long")
     return reduce(DataFrame.union, ids).distinct()
 
 
-def update_reports(
-    spark: SparkSession, tables: str, ledger: str, target: str, cutoff=DEFAULT_CUTOFF, limit: int = 10
-) -> DataFrame:
-    """Bring the dashboard's report tables under ``target`` up to date with the current ledger.
+def _publish_reports(
+    spark: SparkSession, tables: str, ledger: str, target: str, cutoff, limit: int, first: Version | None = None
+) -> tuple[str | None, str, DataFrame | None]:
+    """Publish the next set of reports: the folders of the last set and of this one, and the accounts renewed.
 
-    The ledger is the newest version under ``ledger`` or, before the first one, the tables under
-    ``tables``. Snapshots and traded totals are computed again only for accounts that changed since
-    the last set of reports; months get the value of new trades added and that of deleted ones taken
-    away. The leaderboard and the growth series follow from those totals. Everything is
-    computed where there are no reports yet, or where they have another cutoff or limit.
-
-    The reports equal those of a full refresh and are published together, as the next numbered
-    folder. Returns for each report table its rows before, removed, added and after.
+    The accounts are None where all were. ``first`` is as in :func:`ledgerlens.plans.updates.latest`.
     """
-    version, stored = latest(spark, tables, ledger)
+    version, stored = latest(spark, tables, ledger, first)
     last = _newest(spark, target)
     basis = {"cutoff": str(cutoff), "limit": limit}
     made_with = json.loads(read_text(spark, f"{last}/{BASIS}")) if last else {}
-    old = {n: spark.read.parquet(table_path(last, n)) for n in [*REPORTS, "account_volumes", "month_volumes"]} if last else {}
-    known = all(made_with.get(k) == v for k, v in basis.items())
 
-    accounts, stocks = {n: stored[n] for n in ACCOUNT_COLUMNS}, stored["stocks"]
-    if known:
+    accounts, touched = {n: stored[n] for n in ACCOUNT_COLUMNS}, None
+    if all(made_with.get(k) == v for k, v in basis.items()):
         before = Version(**made_with["version"])
-        touched = saved(_touched(spark, before, version, stored))
-        small = is_small(touched)
-        accounts = {n: _of(stored[n], c, touched, small) for n, c in ACCOUNT_COLUMNS.items()}
+        touched = materialized_side(_touched(spark, before, version, stored))
+        accounts = {n: _of(stored[n], c, touched) for n, c in ACCOUNT_COLUMNS.items()}
     snapshots = reports.account_snapshot_all_users(
-        accounts["users"], accounts["fiat_transactions"], accounts["trades"], stocks, cutoff
+        accounts["users"], accounts["fiat_transactions"], accounts["trades"], stored["stocks"], cutoff
     )
-    volumes = market.user_volumes(accounts["trades"])
-    if known:
-        snapshots = _of(old["account_snapshots"], "user_id", touched, small, "left_anti").unionByName(snapshots)
-        volumes = _of(old["account_volumes"], "user_id", touched, small, "left_anti").unionByName(volumes)
-        months = [old["month_volumes"]]
+    if touched is None:
+        volumes, months = market.user_volumes(stored["trades"]), _month_volumes(stored["trades"])
+    else:
+        old = {n: spark.read.parquet(table_path(last, n)) for n in ("account_snapshots", "account_volumes", "month_volumes")}
+        snapshots = _of(old["account_snapshots"], "user_id", touched, "left_anti").unionByName(snapshots)
+        volumes, months = [old["account_volumes"]], [old["month_volumes"]]
         parts, deleted = changes(before, version)
-        if parts["trades"]:
-            months.append(_month_volumes(read_version(spark, version, "trades", parts["trades"])))
         if deleted:
-            gone = spark.read.schema("id long").parquet(*deleted).distinct()
-            months.append(_month_volumes(_of(read_version(spark, before, "trades"), "user_id", gone, is_small(gone)), -1))
+            gone = bounded_broadcast(spark.read.schema("id long").parquet(*deleted).distinct())
+            volumes = [_of(old["account_volumes"], "user_id", gone, "left_anti")]
+            months.append(_month_volumes(_of(read_version(spark, before, "trades"), "user_id", gone), -1))
+        if parts["trades"]:
+            added = read_version(spark, version, "trades", parts["trades"])
+            volumes.append(market.user_volumes(added))
+            months.append(_month_volumes(added))
+        total = F.sum("total_volume").cast(DecimalType(31, 2)).alias("total_volume")
+        volumes = reduce(DataFrame.unionByName, volumes).groupBy("user_id").agg(total)
         sums = [F.sum(c).alias(c) for c in ("value", "priced", "trade_rows")]
         months = reduce(DataFrame.unionByName, months).groupBy("trade_month").agg(*sums).where("trade_rows > 0")
         months = months.withColumn("value", F.col("value").cast(DecimalType(38, 2)))
-    else:
-        months = _month_volumes(stored["trades"])
     volumes, months = saved(volumes), saved(months)
 
     current = F.when(F.col("priced") > 0, F.col("value")).cast(DecimalType(31, 2)).alias("current_volume")
@@ -127,14 +123,31 @@ def update_reports(
     number = int(last.rsplit("/", 1)[1]) + 1 if last else 1
     path = f"{target}/{number:08d}"
     write_tables_atomically(spark, new, path, texts={BASIS: json.dumps(basis | {"version": version.__dict__})})
+    return last, path, touched
 
+
+def update_reports(
+    spark: SparkSession, tables: str, ledger: str, target: str, cutoff=DEFAULT_CUTOFF, limit: int = 10
+) -> DataFrame:
+    """Bring the dashboard's report tables under ``target`` up to date with the current ledger.
+
+    The ledger is the newest version under ``ledger`` or, before the first one, the tables under
+    ``tables``. Snapshots are computed again only for accounts that changed since the last set of
+    reports. The traded totals of accounts and months get the value of new trades added and that
+    of deleted ones taken away. The leaderboard and the growth series follow from those totals.
+    Everything is computed where there are no reports yet, or where they have another cutoff or limit.
+
+    The reports equal those of a full refresh and are published together, as the next numbered
+    folder. Returns for each report table its rows before, removed, added and after.
+    """
+    last, path, touched = _publish_reports(spark, tables, ledger, target, cutoff, limit)
     rows = []
     for name in REPORTS:
         after = spark.read.parquet(table_path(path, name))
-        earlier = old.get(name, after.limit(0))
+        earlier = spark.read.parquet(table_path(last, name)) if last else after.limit(0)
         sides = earlier, after
-        if known and name == "account_snapshots":  # the other accounts' rows were copied
-            sides = [_of(side, "user_id", touched, small) for side in sides]
+        if touched is not None and name == "account_snapshots":  # the other accounts' rows were copied
+            sides = [_of(side, "user_id", touched) for side in sides]
         rows.append((name, earlier.count(), *_differences(*sides), after.count()))
     return spark.createDataFrame(rows, _REPORT)
 
@@ -160,10 +173,10 @@ def dashboard_update(
     the trades of an unknown one. Returns for each report table its rows before, removed, added and
     after; a row with a changed value counts as removed and as added.
     """
+    version, stored = latest(spark, tables, ledger)
     if _newest(spark, target) is None:
-        update_reports(spark, tables, ledger, target, cutoff, limit)
-    stored = latest(spark, tables, ledger)[1]
-    ledger_update(spark, requests, tables, ledger, load_time, used_ids(stored, requests))
+        _publish_reports(spark, tables, ledger, target, cutoff, limit, version)
+    ledger_update(spark, requests, tables, ledger, load_time, used_ids(stored, requests), version)
     return update_reports(spark, tables, ledger, target, cutoff, limit)
 
 

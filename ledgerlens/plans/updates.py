@@ -42,7 +42,7 @@ def _open(requests: DataFrame, done: DataFrame | None, kind: str, key: str) -> D
 
 def ledger_update(
     spark: SparkSession, requests: dict[str, DataFrame], tables: str, ledger: str, load_time=DEFAULT_LOAD_TIME,
-    used: dict[str, int] | None = None,
+    used: dict[str, int] | None = None, first: Version | None = None,
 ) -> DataFrame:
     """Apply waiting listings, signups, trade batches and closures, and publish the new current ledger.
 
@@ -52,13 +52,14 @@ def ledger_update(
     being closed is still taken. Closing an account removes its trades and cash movements, those
     loaded in this run included. A request carried out before is never carried out again.
     New ids lie above all that the ledger ever gave and, by table, above those in ``used``.
+    ``first`` is as in :func:`latest`.
 
     Readers of ``ledger`` see the new version of all four tables at once. Beside them lie the
     tables invalid_submissions, invalid_signups and rejected_batches. Returns the rows before,
     added, deleted and after for each ledger table. A second update that runs at the same time
     fails without changing anything, as both would publish the same version.
     """
-    before, stored = latest(spark, tables, ledger)
+    before, stored = latest(spark, tables, ledger, first)
     done = spark.read.parquet(*before.requests) if before.requests else None
     top = {n: max(highest, (used or {}).get(n, 0)) for n, highest in before.highest.items()}
 
@@ -119,11 +120,16 @@ def _publish(
     return version, added
 
 
-def latest(spark: SparkSession, tables: str, ledger: str) -> tuple[Version, dict[str, DataFrame]]:
-    """The version that a change of ``ledger`` builds on, with its tables; ``tables`` holds the first one's."""
+def latest(
+    spark: SparkSession, tables: str, ledger: str, first: Version | None = None
+) -> tuple[Version, dict[str, DataFrame]]:
+    """The version that a change of ``ledger`` builds on, with its tables; ``tables`` holds the first one's.
+
+    A caller that knows the ``first`` version from an earlier call saves counting those tables again.
+    """
     before = current_version(spark, ledger)
     stored = read_ledger(spark, tables if before is None else ledger)
-    return before or first_version(spark, tables), stored
+    return before or first or first_version(spark, tables), stored
 
 
 def ledger_simulation(
