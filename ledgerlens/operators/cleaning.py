@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators.common import materialized_side
+from ledgerlens.operators.common import is_small, materialized_side, saved
 from ledgerlens.operators.quality import row_rules
 
 BROKEN = "broken_rules"
@@ -33,7 +33,8 @@ def _one_of_copies(rows: DataFrame) -> DataFrame:
     stored = [c for c in rows.columns if c != BROKEN]
     copies = rows.where(allowed).join(repeated, "id", "left_semi")
     numbered = copies.withColumn("_copy", F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(*stored), *stored)))
-    judged = numbered.withColumn(BROKEN, _also(F.col("_copy") > 1, "unique:id")).drop("_copy")
+    # Kept and refused rows are written one after the other: number the copies once for both.
+    judged = saved(numbered.withColumn(BROKEN, _also(F.col("_copy") > 1, "unique:id")).drop("_copy"))
     rest = rows.where(allowed).join(repeated, "id", "left_anti").unionByName(rows.where(~allowed))
     return rest.select(*rows.columns).unionByName(judged.select(*rows.columns))
 
@@ -52,13 +53,19 @@ def _lowest_id_of(rows: DataFrame, column: str) -> DataFrame:
 def _of_kept(facts: DataFrame, column: str, kept: DataFrame) -> DataFrame:
     """Refuse facts whose ``column`` names no row of ``kept``.
 
-    The values to refuse are found first. They are few even where the kept ids are many, so the
-    facts themselves stay where they are.
+    Few kept ids are looked up while the facts are read. Of many, the values to refuse are found
+    first. They are few even then, so the facts themselves stay where they are.
     """
-    named = facts.where(F.col(column).isNotNull()).select(column).distinct()
-    unknown = materialized_side(named.join(kept.withColumnRenamed("id", column), column, "left_anti"), MAX_SENT_IDS)
-    judged = facts.join(unknown.withColumn("_unknown", F.lit(True)), column, "left")
-    return judged.withColumn(BROKEN, _also(F.col("_unknown"), f"foreign_key:{column}")).select(*facts.columns)
+    kept = kept.withColumnRenamed("id", column)
+    if is_small(kept):
+        others = F.broadcast(kept.withColumn("_known", F.lit(True)))
+        unknown = F.col(column).isNotNull() & F.col("_known").isNull()
+    else:
+        named = facts.where(F.col(column).isNotNull()).select(column).distinct()
+        others = materialized_side(named.join(kept, column, "left_anti"), MAX_SENT_IDS).withColumn("_unknown", F.lit(True))
+        unknown = F.col("_unknown")
+    judged = facts.join(others, column, "left")
+    return judged.withColumn(BROKEN, _also(unknown, f"foreign_key:{column}")).select(*facts.columns)
 
 
 def judged_ledger(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -73,7 +80,7 @@ def judged_ledger(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for table, column in (("users", "email"), ("stocks", "ticker")):
         judged[table] = _lowest_id_of(_one_of_copies(judged[table]), column)
         ids = judged[table].where(F.size(BROKEN) == 0).select("id")
-        kept[table] = materialized_side(ids)
+        kept[table] = saved(ids)
     for (table, column), (parent, _) in schemas.FOREIGN_KEYS.items():
         judged[table] = _of_kept(judged[table], column, kept[parent])
     for table in ("trades", "fiat_transactions"):

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators import accounts, market, quality
+from ledgerlens.operators import accounts, cleaning, market, quality
 from ledgerlens.operators.cash import cash_balance
 from ledgerlens.operators.cleaning import judged_ledger
 from ledgerlens.plans.maintenance import clean_ledger
@@ -157,3 +157,34 @@ def test_facts_stay_in_place_however_many_accounts_are_kept(spark):
     judged = judged_ledger(tables)["trades"]
     assert {r.id: r.broken_rules for r in judged.collect()} == {1: [], 2: ["foreign_key:user_id"]}
     assert "hashpartitioning(user_id" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_and_many_kept_ids_refuse_the_same_facts(spark, monkeypatch):
+    # Made-up rows: accounts and listings that are missing, unnamed or refused, and a trade that comes twice.
+    tables = {
+        "users": users(spark, [(1, "A", "a@example.com", T0), (2, None, "b@example.com", T0), (None, "C", "c@example.com", T0)]),
+        "stocks": stocks(spark, [(1, "AAA", "Alpha"), (1, "AAA", "Alpha"), (2, "BBB", None)]),
+        "trades": trades(spark, [
+            (1, 1, 1, "BUY", 1, "1.00", T0), (1, 1, 1, "BUY", 1, "1.00", T0), (2, 2, 1, "BUY", 1, "1.00", T0), (3, 1, 2, "BUY", 1, "1.00", T0),
+            (4, None, 1, "BUY", 1, "1.00", T0), (5, 1, None, "BUY", 1, "1.00", T0), (6, 7, 8, None, 1, "1.00", None),
+        ]),
+        "fiat_transactions": fiat(spark, [(1, 1, "DEPOSIT", "1.00", T0), (2, None, "DEPOSIT", "1.00", T0), (3, 9, None, None, T0)]),
+    }
+
+    def broken():
+        return {n: sorted((str(r.id), *sorted(r.broken_rules)) for r in df.collect()) for n, df in judged_ledger(tables).items()}
+
+    few = broken()
+    assert few["trades"] == [
+        ("1",), ("1", "unique:id"), ("2", "foreign_key:user_id"), ("3", "foreign_key:stock_id"), ("4", "not_null:user_id"),
+        ("5", "not_null:stock_id"), ("6", "foreign_key:stock_id", "foreign_key:user_id", "not_null:transaction_type"),
+    ]
+    monkeypatch.setattr(cleaning, "is_small", lambda rows: False)
+    assert broken() == few
+
+
+def test_each_written_table_reads_the_stored_facts_once(spark):
+    judged = judged_ledger(read_ledger(spark, f"{data_dir()}/odd"))
+    for rows in (judged["trades"], judged["fiat_transactions"]):
+        for chosen in (F.size("broken_rules") == 0, ~(F.size("broken_rules") == 0)):
+            assert rows.where(chosen)._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
