clean_ledger: list broken rules only for rows that break one

Symptom: Most of the CPU time went into judging rows, not into reading or writing them.
Evidence: Each of the four scans of the trades built a list of up to nine rule results for every row and then removed the empty entries with a function that Spark does not compile, although under 4 % of the rows are refused.
Fix: Test first whether a row breaks any rule, and build its list only then, with a function that Spark compiles with the rest of the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 682 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.53 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 4692 -> 2322 s, shuffle 1.87 -> 1.82 GB, spill 1.70 -> 1.70 GB, read 26.15 -> 21.56 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1022 -> 639 s, shuffle 0.31 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.48 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,12 @@ def _also(broken: Column, rule: str) -> Column:
 
 def _row_by_row(table: str, rows: DataFrame) -> DataFrame:
     """Each row with the rules that it breaks on its own, as ``rule:column``."""
-    broken = [F.when(violated, F.lit(f"{rule}:{column}")) for rule, column, violated, _ in row_rules(table, rows)]
-    return rows.withColumn(BROKEN, F.array_compact(F.array(*broken)))
+    rules = row_rules(table, rows)
+    broken = [F.when(violated, f"{rule}:{column}").otherwise("") for rule, column, violated, _ in rules]
+    # Most rows break no rule, so the list is put together only for those that do.
+    any_broken = reduce(Column.__or__, [violated for _, _, violated, _ in rules])
+    none = F.array().cast("array<string>")
+    return rows.withColumn(BROKEN, F.when(any_broken, F.array_remove(F.array(*broken), "")).otherwise(none))
 
 
 def _one_of_copies(rows: DataFrame) -> DataFrame:

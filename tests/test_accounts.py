@@ -188,3 +188,8 @@ def test_each_written_table_reads_the_stored_facts_once(spark):
     for rows in (judged["trades"], judged["fiat_transactions"]):
         for chosen in (F.size("broken_rules") == 0, ~(F.size("broken_rules") == 0)):
             assert rows.where(chosen)._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+
+
+def test_rules_are_judged_in_compiled_code(spark):
+    judged = judged_ledger(read_ledger(spark, f"{data_dir()}/odd"))["trades"]
+    assert "lambda" not in judged._jdf.queryExecution().executedPlan().toString()
